@@ -1,9 +1,11 @@
-"""Per-group state machines for the raw stream, run with applyInPandasWithState.
-
-Both operators keep a little state per group in the checkpoint and decide row
-by row, in a defined order, whether to emit. Groups are spread over the
-stateful operator's partitions; a micro-batch bounds the rows a group
-presents at once, so even the busiest series is handled in bounded batches.
+"""Stateful operators on the raw stream: cross-batch dedup and changes-only.
+
+The dedup is Spark's own `dropDuplicatesWithinWatermark`. The changes-only
+filter is a per-group state machine run with applyInPandasWithState: it keeps
+the newest emitted quote of each (market, currency, local day) in the
+checkpoint and judges rows one by one in arrival order. A micro-batch bounds
+the rows a group presents at once, so even the busiest series is handled in
+bounded batches, and state of a day is dropped once the day is over.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ from quotewise.config import LOCAL_ZONE, QUOTE_KEY, SILVER_SCHEMA
 # need neither this package installed nor it on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MICROS_PER_HOUR = 3_600_000_000
-
 _COLUMNS = SILVER_SCHEMA.fieldNames()
 
 
@@ -37,51 +37,17 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return out
 
 
-# Cross-batch dedup of quote keys: a key is emitted again only for a row loaded
-# more than `delay` after the key's previous emitted row. Late rows are judged
-# like any other. State: the load time (micros) of the last emitted row.
-
-
-def dedup_within_delay(delay_hours: float = 24.0):
-    delay = int(delay_hours * MICROS_PER_HOUR)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["fecha_carga", "compra", "venta", "fuente"], kind="mergesort", na_position="last")
-        loads = _micros(rows["fecha_carga"])
-        last = state.get[0] if state.exists else None
-        keep = np.zeros(len(rows), dtype=bool)
-        for i, load in enumerate(loads):
-            if last is None or load > last + delay:
-                keep[i] = True
-                last = int(load)
-        state.update((last,))
-        # Forget the key once the watermark is a day past two delays after its
-        # last emitted load: no row that late can still repeat it.
-        state.setTimeoutTimestamp((last + 2 * delay + 24 * MICROS_PER_HOUR) // 1000)
-        if keep.any():
-            yield rows.loc[keep, _COLUMNS]
-
-    return step
-
-
 def stream_dedup(cleaned: DataFrame, delay_hours: float = 24.0) -> DataFrame:
-    """Drop repeated quote keys across micro-batches (see `dedup_within_delay`).
+    """Drop repeated quote keys across micro-batches, on the JVM.
 
-    The watermark on load time, taken as a local instant, only ages state out;
-    late rows are never dropped for lateness.
+    The watermark is on load time (taken as a local instant), not on event
+    time, so stale quotes (old event times) are kept. A key's state lives until
+    the watermark passes its first load plus the delay; a key returns only for
+    a row loaded after that. Which of equal-key rows is kept is arbitrary.
     """
-    watermarked = _watermarked(cleaned, f"{int(delay_hours * 3600)} seconds")
-    return watermarked.groupBy(*QUOTE_KEY).applyInPandasWithState(
-        dedup_within_delay(delay_hours),
-        outputStructType=SILVER_SCHEMA,
-        stateStructType="last_emitted_micros long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    delay = f"{int(delay_hours * 3600)} seconds"
+    watermarked = _watermarked(cleaned, delay)
+    return watermarked.dropDuplicatesWithinWatermark(list(QUOTE_KEY)).select(*_COLUMNS)
 
 
 def _watermarked(cleaned: DataFrame, delay: str) -> DataFrame:
@@ -95,77 +61,103 @@ def _watermarked(cleaned: DataFrame, delay: str) -> DataFrame:
 
 
 # Changes only: per (market, currency, local day), emit a quote only when its
-# prices differ from the newest emitted quote. State: that quote's event time
-# and prices, plus the event times already seen (the dedup of the group's keys).
-
+# prices differ from the newest emitted quote. Groups are (market, currency);
+# the state holds one entry per live local day: that day's newest emitted
+# quote (event time and prices), the event times already seen (the dedup of
+# the day's quote keys) and when the entry expires.
 
 NO_EVENT = np.iinfo("int64").min
+DAY_MS = 86_400_000
 
+# Order in which a group's rows are judged.
+_ARRIVAL_ORDER = ["fecha_carga", "fechaActualizacion", "compra", "venta", "fuente"]
 
-def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day = key[2]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(
-        ["fecha_carga", "fechaActualizacion", "compra", "venta", "fuente"], kind="mergesort", na_position="last"
-    )
-    if state.exists:
-        ts, compra, venta, seen = state.get
-        seen = set(seen or [])
-    else:
-        ts, compra, venta, seen = None, None, None, set()
-    events = _micros(rows["fechaActualizacion"])
-    buys = rows["compra"].to_numpy(dtype="float64")
-    sells = rows["venta"].to_numpy(dtype="float64")
-    keep = np.zeros(len(rows), dtype=bool)
-    for i in range(len(rows)):
-        e = int(events[i])
+CHANGES_STATE = (
+    "days array<struct<fecha: date, expires_ms: bigint, event_micros: bigint, "
+    "compra: double, venta: double, seen: array<bigint>>>"
+)
+
+
+def _day_expiry_ms(day) -> int:
+    """When a day's entry may go: the watermark is a full day past the day's end."""
+    return int(pd.Timestamp(day).value // 1_000_000) + 2 * DAY_MS
+
+
+def _judge_day(events: list[int], buys: list[float], sells: list[float], entry: list) -> list[bool]:
+    """Run one day's rows, in arrival order, through the day's state entry."""
+    _, ts, compra, venta, seen = entry
+    keep = [False] * len(events)
+    for i, e in enumerate(events):
         if e in seen:
             continue
         seen.add(e)
-        c, v = float(buys[i]), float(sells[i])
         if e == NO_EVENT:
             keep[i] = True
-        elif ts is None:
-            keep[i] = True
-            ts, compra, venta = e, c, v
-        elif e > ts:
-            if c != compra or v != venta:
+        elif ts is None or e > ts:
+            if ts is None or buys[i] != compra or sells[i] != venta:
                 keep[i] = True
-                ts, compra, venta = e, c, v
+                ts, compra, venta = e, buys[i], sells[i]
         else:
             keep[i] = True
-    state.update((ts, compra, venta, sorted(seen)))
-    state.setTimeoutTimestamp(_day_over_ms(day) if day is not None else _undated_expiry_ms(rows))
-    if keep.any():
-        yield rows.loc[keep, _COLUMNS]
-
+    entry[1:4] = [ts, compra, venta]
+    return keep
 
-def _day_over_ms(day) -> int:
-    """Epoch milliseconds, as a local-clock instant, when the day after `day` ends."""
-    return int((pd.Timestamp(day) + pd.Timedelta(days=2)).value // 1_000_000)
 
-
-def _undated_expiry_ms(rows: pd.DataFrame) -> int:
-    """Rows without an event time have no day: keep their group two days past their last load."""
-    last_load = pd.to_datetime(rows["fecha_carga"]).max()
-    return int((last_load + pd.Timedelta(days=2)).value // 1_000_000)
+def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    days: dict = {}
+    if state.exists:
+        for d in state.get[0]:
+            days[d["fecha"]] = [d["expires_ms"], d["event_micros"], d["compra"], d["venta"], set(d["seen"] or [])]
+    out = None
+    if not state.hasTimedOut:
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="last")
+        rows = rows.reset_index(drop=True)
+        keep = np.zeros(len(rows), dtype=bool)
+        loads = _micros(rows["fecha_carga"]) // 1000
+        events = _micros(rows["fechaActualizacion"])
+        buys = rows["compra"].to_numpy(dtype="float64")
+        sells = rows["venta"].to_numpy(dtype="float64")
+        fechas = [None if pd.isna(f) else f for f in rows["fecha"].tolist()]
+        positions: dict = {}
+        for i, f in enumerate(fechas):
+            positions.setdefault(f, []).append(i)
+        for day, idx in positions.items():
+            entry = days.get(day)
+            if entry is None:
+                entry = [0, None, None, None, set()]
+                days[day] = entry
+            expiry = _day_expiry_ms(day) if day is not None else int(loads[idx].max()) + 2 * DAY_MS
+            entry[0] = max(entry[0], expiry)
+            keep[idx] = _judge_day(events[idx].tolist(), buys[idx].tolist(), sells[idx].tolist(), entry)
+        if keep.any():
+            out = rows.loc[keep, _COLUMNS]
+    watermark = state.getCurrentWatermarkMs()
+    live = {d: e for d, e in days.items() if e[0] > watermark}
+    if live:
+        state.update(([(d, e[0], e[1], e[2], e[3], sorted(e[4])) for d, e in live.items()],))
+        state.setTimeoutTimestamp(min(e[0] for e in live.values()))
+    elif state.exists:
+        state.remove()
+    if out is not None:
+        yield out
 
 
 def stream_changes_only(cleaned: DataFrame) -> DataFrame:
     """Emit a quote only when its prices differ from the group's newest emitted quote.
 
-    Groups are (market, currency, local date), NULL matching NULL; rows with
-    no event time always pass. State of a day expires after the day has ended
-    in event time, measured by the watermark on load time.
+    Quotes are judged per (market, currency, local date), NULL matching NULL;
+    the Python calls are per (market, currency), each holding the state of its
+    live days. Rows with no event time always pass. A day's state is dropped
+    once the watermark on load time is a day past the day's end.
     """
     watermarked = _watermarked(cleaned, "1 day")
-    return watermarked.groupBy("tipo_dolar", "moneda", "fecha").applyInPandasWithState(
+    return watermarked.groupBy("tipo_dolar", "moneda").applyInPandasWithState(
         changes_only_step,
         outputStructType=SILVER_SCHEMA,
-        stateStructType="event_micros long, compra double, venta double, seen array<long>",
+        stateStructType=CHANGES_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
