@@ -43,6 +43,7 @@ class Layer:
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     history: tuple[str, ...] = field(default=())
+    cluster_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All rows of the layer, or None when neither the folder nor any history exists."""
@@ -72,13 +73,26 @@ class Layer:
         writer.parquet(self.path)
         return True
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Range-partition a write on the partition columns then `cluster_by`.
+
+        Each task then holds a contiguous range, so a folder gets few files and
+        its row groups are sorted by market (min/max statistics prune reads);
+        the trailing fine-grained columns let a busy (day, market) span several
+        tasks instead of one.
+        """
+        df = df.select(*self.schema.fieldNames())
+        if not self.partition_by:
+            return df
+        return df.repartitionByRange(*self.partition_by, *self.cluster_by)
+
     def append(self, df: DataFrame) -> int:
         """Append rows, partitioned as the layer is; returns the number of rows written."""
-        return _write(df.select(*self.schema.fieldNames()), self.path, "append", self.partition_by)
+        return _write(self._clustered(df), self.path, "append", self.partition_by)
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the layer's folder with these rows; returns the number of rows written."""
-        return _write(df.select(*self.schema.fieldNames()), self.path, "overwrite", self.partition_by)
+        return _write(self._clustered(df), self.path, "overwrite", self.partition_by)
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
@@ -91,6 +105,10 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) ->
     return int(obs.get["rows"])
 
 
+# Order of cleaned rows within a date folder: by market, currency and event time.
+SILVER_CLUSTER = ("tipo_dolar", "moneda", "fechaActualizacion")
+
+
 @dataclass(frozen=True)
 class QuoteStore:
     """The namespace of one pipeline: raw log, cleaned layer, metrics and quarantine."""
@@ -101,11 +119,23 @@ class QuoteStore:
 
     @property
     def bronze(self) -> Layer:
-        return Layer(f"{self.root}/bronze_quotes", BRONZE_SCHEMA, ("load_date",), self.bronze_history)
+        return Layer(
+            f"{self.root}/bronze_quotes",
+            BRONZE_SCHEMA,
+            ("load_date",),
+            self.bronze_history,
+            ("casa", "moneda", "fechaActualizacion"),
+        )
 
     @property
     def silver(self) -> Layer:
-        return Layer(f"{self.root}/silver_quotes", SILVER_SCHEMA, ("fecha",), self.silver_history)
+        return Layer(
+            f"{self.root}/silver_quotes",
+            SILVER_SCHEMA,
+            ("fecha",),
+            self.silver_history,
+            SILVER_CLUSTER,
+        )
 
     @property
     def gold(self) -> Layer:

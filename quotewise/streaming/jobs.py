@@ -15,7 +15,7 @@ from quotewise.config import BRONZE_SCHEMA, SILVER_SCHEMA
 from quotewise.operators.cleaning import clean_without_dedup
 from quotewise.plans.replay import REPLAY_NOW, table_path
 from quotewise.session import fresh_folder, pin_utc
-from quotewise.sources.tables import Layer, read_parquet_if_exists
+from quotewise.sources.tables import SILVER_CLUSTER, Layer, read_parquet_if_exists
 from quotewise.streaming import ingest, refresh, stateful
 
 
@@ -76,7 +76,9 @@ def stream_silver_refresh(spark: SparkSession, tables_dir: str, now: str | dt.da
     (given rows as its history); returns the rows appended."""
     pin_utc(spark)
     root = fresh_folder(spark, "stream-refresh")
-    silver = Layer(f"{root}/silver_quotes", SILVER_SCHEMA, ("fecha",), (table_path(tables_dir, "silver_quotes"),))
+    silver = Layer(
+        f"{root}/silver_quotes", SILVER_SCHEMA, ("fecha",), (table_path(tables_dir, "silver_quotes"),), SILVER_CLUSTER
+    )
     query = refresh.start_refresh(spark, _only(tables_dir, "bronze_quotes"), silver, f"{root}/_checkpoint", now)
     query.awaitTermination()
     return _read_back(spark, silver.path, SILVER_SCHEMA)
