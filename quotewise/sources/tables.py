@@ -74,7 +74,7 @@ class Layer:
         return True
 
     def _clustered(self, df: DataFrame) -> DataFrame:
-        """Range-partition a write on the partition columns then `cluster_by`.
+        """Range-partition a write on the partition columns then `cluster_by`, if set.
 
         Each task then holds a contiguous range, so a folder gets few files and
         its row groups are sorted by market (min/max statistics prune reads);
@@ -82,7 +82,7 @@ class Layer:
         tasks instead of one.
         """
         df = df.select(*self.schema.fieldNames())
-        if not self.partition_by:
+        if not self.cluster_by:
             return df
         return df.repartitionByRange(*self.partition_by, *self.cluster_by)
 
@@ -119,13 +119,8 @@ class QuoteStore:
 
     @property
     def bronze(self) -> Layer:
-        return Layer(
-            f"{self.root}/bronze_quotes",
-            BRONZE_SCHEMA,
-            ("load_date",),
-            self.bronze_history,
-            ("casa", "moneda", "fechaActualizacion"),
-        )
+        # A raw load is one load day, so its rows need no clustering.
+        return Layer(f"{self.root}/bronze_quotes", BRONZE_SCHEMA, ("load_date",), self.bronze_history)
 
     @property
     def silver(self) -> Layer:
