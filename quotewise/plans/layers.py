@@ -119,12 +119,16 @@ class RefreshPlan:
         return suppressed_rows(self.cleaned, self.snapshot)
 
 
+_READ_MARK = object()
+
+
 def plan_refresh(
     spark: SparkSession,
     bronze: DataFrame,
     silver: DataFrame | None,
     today: dt.date,
     zone: str = LOCAL_ZONE,
+    mark: dt.datetime | None | object = _READ_MARK,
 ) -> RefreshPlan:
     """Mark, increment, cleaning and snapshot of a refresh.
 
@@ -132,10 +136,11 @@ def plan_refresh(
     raw-log filter is pushed into the scan. The snapshot (one row per market
     and currency quoted today) is written out before use: it is read from the
     table the refresh appends to, and its size is then checked before it is
-    broadcast.
+    broadcast. A caller that already knows the mark passes it as `mark`.
     """
     pin_utc(spark)
-    mark = high_water_mark(silver)
+    if mark is _READ_MARK:
+        mark = high_water_mark(silver)
     cleaned = clean_quotes(incremental_scan(bronze, mark), zone)
     if silver is None:
         return RefreshPlan(cleaned, None)

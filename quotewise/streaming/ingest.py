@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewise.config import DEFAULT_SOURCE, LOCAL_ZONE, RESPONSE_SCHEMA
 from quotewise.functions import stamp_from_instant
-from quotewise.session import pin_utc
+from quotewise.session import pin_utc, use_rocksdb_state
 from quotewise.sources.responses import quotes_of, with_verdict
 
 
@@ -83,6 +83,7 @@ def start_ingest(
     otherwise they run every `processing_time`. A raw-log folder written by this
     stream carries a commit log, so batch loads must use another folder."""
     pin_utc(spark)
+    use_rocksdb_state(spark)
     judged = judged_stream(read_landed(spark, landing, max_files_per_trigger))
 
     def _start(df: DataFrame, path: str, part: str, name: str) -> StreamingQuery:

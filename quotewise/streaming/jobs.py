@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewise.config import BRONZE_SCHEMA, SILVER_SCHEMA
 from quotewise.operators.cleaning import clean_without_dedup
 from quotewise.plans.replay import REPLAY_NOW, table_path
-from quotewise.session import fresh_folder, pin_utc
+from quotewise.session import fresh_folder, pin_utc, use_rocksdb_state
 from quotewise.sources.tables import SILVER_CLUSTER, Layer, read_parquet_if_exists
 from quotewise.streaming import ingest, refresh, stateful
 
@@ -41,6 +41,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_to_file(df: DataFrame, path: str, checkpoint: str) -> None:
+    use_rocksdb_state(df.sparkSession)
     query = (
         df.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -2,9 +2,11 @@
 
 Each micro-batch of raw rows goes through the batch refresh: rows loaded
 after the cleaned layer's high-water mark are cleaned and deduplicated, rows
-repeating today's stored prices are dropped, the rest is appended. Because the
-mark is read from the cleaned layer itself, a micro-batch replayed after a
-failure finds its rows below the mark and appends nothing twice.
+repeating today's stored prices are dropped, the rest is appended. The mark
+is read from the cleaned layer when the query starts (also after a failure)
+and then advanced by each appended batch, so a micro-batch replayed after a
+restart finds its rows below the mark and appends nothing twice, and no
+micro-batch scans the whole cleaned layer.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewise.config import BRONZE_SCHEMA, LOCAL_ZONE
 from quotewise.functions.clock import local_today, parse_instant
 from quotewise.operators.joins import materialize
+from quotewise.operators.incremental import high_water_mark
 from quotewise.plans.layers import plan_refresh
 from quotewise.session import pin_utc
 from quotewise.sources.tables import Layer
@@ -30,20 +33,43 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+class _Mark:
+    """The cleaned layer's high-water mark, read once and then kept current."""
+
+    def __init__(self) -> None:
+        self.known = False
+        self.value: dt.datetime | None = None
+
+    def get(self, spark: SparkSession, silver: Layer) -> dt.datetime | None:
+        if not self.known:
+            self.value = high_water_mark(silver.read(spark))
+            self.known = True
+        return self.value
+
+    def advance(self, appended: DataFrame) -> None:
+        newest = high_water_mark(appended)
+        if newest is not None and (self.value is None or newest > self.value):
+            self.value = newest
+
+
 def refresh_batch(
     spark: SparkSession,
     batch: DataFrame,
     silver: Layer,
     now: str | dt.datetime | None = None,
     zone: str = LOCAL_ZONE,
+    mark: _Mark | None = None,
 ) -> int:
     """Refresh the cleaned layer with one micro-batch of raw rows; returns rows appended."""
+    mark = mark or _Mark()
     today = local_today(parse_instant(now), zone)
-    plan = plan_refresh(spark, batch, silver.read(spark), today, zone)
+    plan = plan_refresh(spark, batch, silver.read(spark), today, zone, mark.get(spark, silver))
     kept = materialize(spark, plan.kept(), "stream-refresh-batch")
     if kept.isEmpty():
         return 0
-    return silver.append(kept)
+    written = silver.append(kept)
+    mark.advance(kept)
+    return written
 
 
 def start_refresh(
@@ -61,9 +87,10 @@ def start_refresh(
     current time for "today"; a fixed `now` replays a given day."""
     pin_utc(spark)
     stream = read_raw_stream(spark, source, max_files_per_trigger)
+    mark = _Mark()
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        refresh_batch(batch.sparkSession, batch, silver, now, zone)
+        refresh_batch(batch.sparkSession, batch, silver, now, zone, mark)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -139,3 +139,30 @@ def test_stream_refresh_equals_batch_refresh_and_replays_nothing(spark, data_roo
     again = refresh.refresh_batch(spark, bronze, silver, replay.REPLAY_NOW)
     assert first == len(batch)
     assert again == 0
+
+
+def test_stream_refresh_over_many_batches_appends_each_row_once(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="refresh-many-")
+    bronze = replay.read_bronze(spark, tables)
+    mark = spark.read.parquet(f"{tables}/silver_quotes.parquet").agg(F.max("fecha_carga")).first()[0]
+    days = sorted(r.load_date for r in bronze.select("load_date").distinct().collect())
+    late_days = [d for d in days if d >= mark.date()]
+    for i, day in enumerate(late_days):
+        bronze.where(F.col("load_date") == day).coalesce(1).write.parquet(f"{root}/raw/{i:03d}")
+    silver = Layer(f"{root}/silver", SILVER_SCHEMA, ("fecha",), (f"{tables}/silver_quotes.parquet",))
+
+    def run():
+        q = refresh.start_refresh(
+            spark, f"{root}/raw/*", silver, f"{root}/ck", replay.REPLAY_NOW, max_files_per_trigger=1
+        )
+        q.awaitTermination()
+
+    run()
+    first = spark.read.schema(SILVER_SCHEMA).parquet(silver.path).count()
+    run()
+    appended = spark.read.schema(SILVER_SCHEMA).parquet(silver.path)
+    assert appended.count() == first > 0
+    key = ["tipo_dolar", "moneda", "fechaActualizacion", "fecha_carga"]
+    assert appended.groupBy(*key).count().where("count > 1").count() == 0
+    assert appended.where(F.col("fecha_carga") <= F.lit(mark)).count() == 0
