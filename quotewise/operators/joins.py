@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.session import fresh_folder
@@ -22,26 +22,27 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_p
     return cond
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Write `df` to a fresh folder under the shared checkpoint folder and read it back.
 
     Cuts the lineage, so the result survives lost executors and is not
     recomputed; it also fixes the rows before a job appends to a table that
-    `df` was read from.
+    `df` was read from. Returns the rows read back and their number, counted
+    during the write.
     """
     path = fresh_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark a materialised side for broadcast only if it holds at most `limit` rows.
+def checked_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Mark a materialised side of `rows` rows for broadcast only if `rows <= limit`.
 
     Beyond the limit the side is left to a shuffle join, where adaptive
     execution splits skewed partitions. Returns the side and whether it is
     broadcast.
     """
-    rows = df.count()
     if rows <= limit:
         return F.broadcast(df), True
     return df, False

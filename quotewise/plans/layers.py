@@ -95,8 +95,8 @@ def silver_bootstrap(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_Z
     """
     pin_utc(spark)
     bronze = store.bronze.read_or_empty(spark)
-    batch = materialize(spark, clean_quotes(bronze, zone), "silver-batch")
-    if batch.isEmpty():
+    batch, rows = materialize(spark, clean_quotes(bronze, zone), "silver-batch")
+    if rows == 0:
         return 0
     return store.silver.append(batch)
 
@@ -144,8 +144,8 @@ def plan_refresh(
     cleaned = clean_quotes(incremental_scan(bronze, mark), zone)
     if silver is None:
         return RefreshPlan(cleaned, None)
-    snapshot = materialize(spark, latest_quote_today(silver, today), "snapshot")
-    snapshot, _ = checked_broadcast(snapshot)
+    snapshot, rows = materialize(spark, latest_quote_today(silver, today), "snapshot")
+    snapshot, _ = checked_broadcast(snapshot, rows)
     return RefreshPlan(cleaned, snapshot)
 
 
@@ -162,8 +162,8 @@ def silver_refresh(
     """
     today = local_today(parse_instant(now), zone)
     plan = plan_refresh(spark, store.bronze.read_or_empty(spark), store.silver.read(spark), today, zone)
-    batch = materialize(spark, plan.kept(), "silver-batch")
-    if batch.isEmpty():
+    batch, rows = materialize(spark, plan.kept(), "silver-batch")
+    if rows == 0:
         return 0
     return store.silver.append(batch)
 
@@ -172,8 +172,8 @@ def merge_into_silver(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_
     """Idempotent load: insert cleaned raw quotes whose key the cleaned layer lacks."""
     pin_utc(spark)
     cleaned = clean_quotes(store.bronze.read_or_empty(spark), zone)
-    batch = materialize(spark, merge_new_quotes(cleaned, store.silver.read(spark)), "merge-batch")
-    if batch.isEmpty():
+    batch, rows = materialize(spark, merge_new_quotes(cleaned, store.silver.read(spark)), "merge-batch")
+    if rows == 0:
         return 0
     return store.silver.append(batch)
 

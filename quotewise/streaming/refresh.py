@@ -64,8 +64,8 @@ def refresh_batch(
     mark = mark or _Mark()
     today = local_today(parse_instant(now), zone)
     plan = plan_refresh(spark, batch, silver.read(spark), today, zone, mark.get(spark, silver))
-    kept = materialize(spark, plan.kept(), "stream-refresh-batch")
-    if kept.isEmpty():
+    kept, rows = materialize(spark, plan.kept(), "stream-refresh-batch")
+    if rows == 0:
         return 0
     written = silver.append(kept)
     mark.advance(kept)
