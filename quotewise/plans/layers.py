@@ -29,6 +29,7 @@ from quotewise.operators.metrics import gold_metrics
 from quotewise.operators.series import DEFAULT_SLOT_SECONDS
 from quotewise.session import pin_utc
 from quotewise.sources.responses import accepted_elements, quotes_of, rejected_responses
+from quotewise.sources.catalog import register_store
 from quotewise.sources.tables import QuoteStore
 
 
@@ -214,17 +215,21 @@ def run_all_layers(
     source: str = DEFAULT_SOURCE,
     zone: str = LOCAL_ZONE,
     benchmark: str = BENCHMARK_MARKET,
+    database: str | None = None,
 ) -> RunCounts:
     """One full run: raw load, incremental refresh, metrics rebuild.
 
     `now` is resolved once, so the three stages share one clock. An error in a
     stage raises and stops the later stages; the metrics are rebuilt even when
-    the refresh appends nothing.
+    the refresh appends nothing. With `database`, the layers are then named in
+    the session catalog under that schema.
     """
     if now is None:
         now = dt.datetime.now(dt.timezone.utc)
     loaded = bronze_load(spark, store, responses, now, source, zone)
     appended = silver_refresh(spark, store, now, zone)
     written = gold_rebuild(spark, store, benchmark)
+    if database:
+        register_store(spark, store, database)
     return RunCounts(loaded.rows_loaded, appended, written, loaded.responses_rejected)
 
