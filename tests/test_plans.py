@@ -50,3 +50,12 @@ def test_reports_prune_columns(spark, data_root):
     assert "EqualTo(tipo_dolar,oficial)" in plan
     history = _plan(reports.price_history(silver))
     assert "partial_max_by" in history and "Window" not in history
+
+
+def test_series_window_is_not_keyed_by_market_alone(spark, data_root):
+    """The rows are shuffled by market and chunk (date, time slot); only the
+    small per-chunk summary is shuffled by market alone."""
+    silver = replay.read_silver(spark, f"{data_root}/sf0.001")
+    plan = _plan(metrics.gold_metrics(silver))
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any("_c_fecha" in keys and "_c_slot" in keys for keys in shuffles)
