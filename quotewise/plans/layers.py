@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotewise.config import BENCHMARK_MARKET, DEFAULT_SOURCE, LOCAL_ZONE, SILVER_SCHEMA
 from quotewise.functions.clock import local_today, local_wall_clock, parse_instant
-from quotewise.operators.cleaning import clean_quotes
+from quotewise.operators.cleaning import clean_quotes, drop_missing_prices, normalise_quotes
 from quotewise.operators.incremental import (
     high_water_mark,
     incremental_scan,
@@ -92,14 +92,16 @@ def silver_bootstrap(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_Z
     """First build of the cleaned layer from the whole raw log, with no suppression.
 
     The table is created by the first write; nothing is written, and no table
-    created, when no row survives the cleaning. Returns the rows written.
+    created, when no row survives the cleaning. The dedup keeps at least one
+    row per key, so that is exactly when no raw row has both prices: a check
+    that stops at the first such row. The batch reads only the raw log, so it
+    is written straight to the cleaned layer. Returns the rows written.
     """
     pin_utc(spark)
     bronze = store.bronze.read_or_empty(spark)
-    batch, rows = materialize(spark, clean_quotes(bronze, zone), "silver-batch")
-    if rows == 0:
+    if drop_missing_prices(normalise_quotes(bronze)).isEmpty():
         return 0
-    return store.silver.append(batch)
+    return store.silver.append(clean_quotes(bronze, zone))
 
 
 @dataclass(frozen=True)
