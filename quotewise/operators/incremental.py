@@ -44,12 +44,18 @@ def incremental_scan(bronze: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return bronze.where((F.col("load_date") >= F.lit(mark.date())) & (F.col("fecha_carga") > mark_lit))
 
 
+def stored_today(silver: DataFrame, today: dt.date) -> DataFrame:
+    """Stored cleaned rows of the local date `today`; a partition filter on the
+    date-partitioned layer."""
+    return silver.where(F.col("fecha") == F.lit(today))
+
+
 def latest_quote_today(silver: DataFrame, today: dt.date) -> DataFrame:
     """Per (market, currency), NULL matching NULL: prices of today's newest stored quote.
 
     A partial aggregate: each map task reduces its rows to one per series.
     """
-    rows = silver.where(F.col("fecha") == F.lit(today))
+    rows = stored_today(silver, today)
     last = F.max_by(F.struct("compra", "venta"), last_by_key(SNAPSHOT_ORDER)).alias("_last")
     return rows.groupBy(*SNAPSHOT_KEY).agg(last).select(*SNAPSHOT_KEY, "_last.compra", "_last.venta")
 

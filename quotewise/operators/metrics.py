@@ -16,6 +16,9 @@ from quotewise.operators.series import DEFAULT_SLOT_SECONDS, series_scan
 # Order of rows within one day of a market (the series order after the date).
 DAY_ORDER = ("hora", "moneda", "compra", "venta", "fuente")
 
+# Cleaned-layer columns the metrics are computed from.
+SERIES_COLUMNS = ("moneda", "tipo_dolar", "compra", "venta", "fuente", "fecha", "hora")
+
 
 def spread(venta: Column, compra: Column) -> Column:
     return round_cents(venta - compra)
@@ -54,10 +57,26 @@ def daily_benchmark_close(silver: DataFrame, benchmark: str = BENCHMARK_MARKET)
     The currency is ignored. A partial aggregate, so a busy benchmark costs one
     row per map task and date at the shuffle. One row per date.
     """
-    official = silver.where((F.col("tipo_dolar") == F.lit(benchmark)) & F.col("fecha").isNotNull())
+    official = benchmark_rows(silver, benchmark).where(F.col("fecha").isNotNull())
     return official.groupBy("fecha").agg(F.max_by("venta", last_by_key(DAY_ORDER)).alias("venta_oficial"))
 
 
+def benchmark_rows(silver: DataFrame, benchmark: str = BENCHMARK_MARKET) -> DataFrame:
+    """Rows of the benchmark market."""
+    return silver.where(F.col("tipo_dolar") == F.lit(benchmark))
+
+
+def with_benchmark_close(quotes: DataFrame, benchmark: str = BENCHMARK_MARKET) -> DataFrame:
+    """Each quote with `venta_oficial`, the benchmark close of its date (NULL if none).
+
+    The closes are one row per calendar date, so their size is bounded by the
+    span of dates, not by the number of quotes, and they are broadcast.
+    """
+    closes = daily_benchmark_close(quotes, benchmark).withColumnRenamed("fecha", "_close_fecha")
+    joined = quotes.join(F.broadcast(closes), quotes["fecha"] == closes["_close_fecha"], "left")
+    return joined.drop("_close_fecha")
+
+
 def gold_metrics(
     silver: DataFrame,
     benchmark: str = BENCHMARK_MARKET,
@@ -69,7 +88,7 @@ def gold_metrics(
     close is joined by broadcast. That table is one row per calendar date, so
     its size is bounded by the span of dates, not by the number of quotes.
     """
-    base = silver.select("moneda", "tipo_dolar", "compra", "venta", "fuente", "fecha", "hora")
+    base = silver.select(*SERIES_COLUMNS)
     scanned = series_scan(base, "tipo_dolar", slot_seconds, previous=True)
     closes = daily_benchmark_close(base, benchmark).withColumnRenamed("fecha", "_close_fecha")
     joined = scanned.join(F.broadcast(closes), scanned["fecha"] == closes["_close_fecha"], "left")

@@ -160,6 +160,48 @@ def silver_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_keys(read_silver(spark, tables_dir))
 
 
+# Single steps of the raw load and the refresh, each over the whole tables.
+
+
+def stamp_metadata(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Quotes of the accepted responses stamped with one load time and the source
+    label: the rows a raw load appends, without writing them."""
+    return layers.bronze_rows(read_responses(spark, tables_dir), parse_instant(now), source)
+
+
+def drop_invalid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised raw rows that have both prices, every copy kept."""
+    return cleaning.drop_missing_prices(cleaning.normalise_quotes(read_bronze(spark, tables_dir)))
+
+
+def dedup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first normalised raw row with both prices per quote key."""
+    rows = drop_invalid_prices(spark, tables_dir)
+    return cleaning.first_per_key(rows).select(*rows.columns)
+
+
+def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised raw rows with both prices, given the local date and time of
+    day of their event; copies are kept."""
+    return cleaning.clean_without_dedup(read_bronze(spark, tables_dir))
+
+
+def filter_today(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW) -> DataFrame:
+    """Stored cleaned rows whose local date is today's local date."""
+    return incremental.stored_today(read_silver(spark, tables_dir), _today(now))
+
+
+def suppress_unchanged(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW) -> DataFrame:
+    """The cleaned increment minus rows repeating today's stored prices of their
+    series: what the refresh appends, without writing it."""
+    return _refresh_plan(spark, tables_dir, now).kept()
+
+
+def scan_except(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned layer without its event and load times: the metrics input."""
+    return read_silver(spark, tables_dir).drop("fecha_carga", "fechaActualizacion")
+
+
 # Metrics and reports.
 
 
@@ -175,6 +217,33 @@ def daily_benchmark_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.daily_benchmark_close(read_silver(spark, tables_dir))
 
 
+def filter_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of the benchmark market, the source of the daily close."""
+    return metrics.benchmark_rows(read_silver(spark, tables_dir))
+
+
+def join_daily_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned quote beside the official close of its local date."""
+    return metrics.with_benchmark_close(scan_except(spark, tables_dir))
+
+
+def lag_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned quote with the sell price of the previous quote of its market."""
+    return _previous(spark, tables_dir, "venta")
+
+
+def lag_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned quote with the buy price of the previous quote of its market."""
+    return _previous(spark, tables_dir, "compra")
+
+
+def _previous(spark: SparkSession, tables_dir: str, price: str) -> DataFrame:
+    base = read_silver(spark, tables_dir).select(*metrics.SERIES_COLUMNS)
+    scanned = series.series_scan(base, previous=True)
+    previous = F.when(F.col("tipo_dolar").isNotNull(), F.col(f"_prev_{price}"))
+    return scanned.select(*metrics.SERIES_COLUMNS, previous.alias(f"{price}_anterior"))
+
+
 def sort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned quote numbered by its position in its market's series."""
     silver = read_silver(spark, tables_dir).select("tipo_dolar", "fecha", "hora", "moneda", "compra", "venta", "fuente")
