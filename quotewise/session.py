@@ -32,12 +32,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none, as in a local test session, a fresh folder is
-    made and set as the checkpoint folder.
+    When a local-mode session names none, as in a test, a fresh folder is made
+    and set as the checkpoint folder. A cluster session must name one on shared
+    storage: a folder on one machine would not survive the loss of it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quotewise-checkpoints-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
