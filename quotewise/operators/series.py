@@ -11,11 +11,13 @@ of all rows. Instead the series is cut into order-preserving chunks:
   rows sort after every timed row of their date, in currency and price order.
 
 A small per-chunk summary (row count and last row, a partial aggregate) is
-scanned per market to give each chunk its predecessor's last row and the
-number of rows before it. That summary is added to each chunk as a leading
-marker row, so a single window partitioned by chunk yields the previous row
-and the position of every row: one shuffle of the data, spread over all
-chunks, plus a shuffle of the summary.
+written once to the shared folder and scanned to give each chunk its
+predecessor's last row and the number of rows before it: per market over its
+days, then per market-day over its chunks, so no window holds more than one
+market's dates or one day's chunks. That result is added to each chunk as a
+leading marker row, so a single window partitioned by chunk yields the
+previous row and the position of every row: one shuffle of the data, spread
+over all chunks, plus shuffles of the small summaries.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewise.functions import asc_nulls_last, last_by_key
+from quotewise.operators.joins import materialize
 
 # Columns that place a row in its chunk, in chunk order.
 CHUNK_COLUMNS = ("_c_fecha", "_c_slot", "_c_moneda", "_c_price")
@@ -58,23 +61,60 @@ def with_chunk(df: DataFrame, slot_seconds: int = DEFAULT_SLOT_SECONDS) -> DataF
 def chunk_summary(keyed: DataFrame, market: str = "tipo_dolar") -> DataFrame:
     """Per chunk: row count, and the last row's buy and sell prices."""
     return keyed.groupBy(market, *CHUNK_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"),
         F.max_by(F.struct("compra", "venta"), last_by_key(WITHIN_CHUNK_ORDER)).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
     )
 
 
 def _chunk_markers(summary: DataFrame, market: str) -> DataFrame:
-    """Per chunk: the previous chunk's last row and the rows before the chunk."""
-    w = Window.partitionBy(market).orderBy(*asc_nulls_last(CHUNK_COLUMNS))
-    before = Window.partitionBy(market).orderBy(*asc_nulls_last(CHUNK_COLUMNS)).rowsBetween(
-        Window.unboundedPreceding, -1
+    """Per chunk: the previous chunk's last row and the number of rows before it.
+
+    Scanned in two levels, so that no window holds a whole market's history:
+    first each market's days in date order (one summary row per date the
+    market was quoted), then each market-day's chunks in chunk order (one row
+    per time slot, plus the untimed chunks). The day level reaches the chunks
+    the way chunk summaries reach rows: as a leading marker row of the day.
+    """
+    day, in_day_columns = CHUNK_COLUMNS[0], CHUNK_COLUMNS[1:]
+    days = summary.groupBy(market, day).agg(
+        F.sum("_n").alias("_day_n"),
+        F.max_by("_last", last_by_key(in_day_columns)).alias("_day_last"),
+    )
+    by_day = Window.partitionBy(market).orderBy(F.col(day).asc_nulls_last())
+    day_markers = days.select(
+        market,
+        day,
+        *[F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in in_day_columns],
+        F.lit(0).cast("bigint").alias("_n"),
+        F.lag("_day_last").over(by_day).alias("_last"),
+        F.lit(True).alias("_day_marker"),
+        F.coalesce(F.sum("_day_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .cast("bigint")
+        .alias("_day_offset"),
+    )
+    chunks = summary.select(
+        market,
+        *CHUNK_COLUMNS,
+        "_n",
+        "_last",
+        F.lit(False).alias("_day_marker"),
+        F.lit(None).cast("bigint").alias("_day_offset"),
     )
-    return summary.select(
+    in_day = Window.partitionBy(market, day).orderBy(F.col("_day_marker").desc(), *asc_nulls_last(in_day_columns))
+    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = chunks.unionByName(day_markers).select(
         market,
         *CHUNK_COLUMNS,
-        F.lag("_last").over(w).alias("_prev"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_offset"),
+        "_day_marker",
+        F.lag("_last").over(in_day).alias("_prev"),
+        (
+            F.first("_day_offset", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+            + F.coalesce(F.sum("_n").over(before), F.lit(0))
+        )
+        .cast("bigint")
+        .alias("_offset"),
     )
+    return scanned.where(~F.col("_day_marker")).drop("_day_marker")
 
 
 def series_scan(
@@ -91,7 +131,10 @@ def series_scan(
     consecutive positions, and as previous rows they carry equal prices.
     """
     keyed = with_chunk(df, slot_seconds).withColumn("_marker", F.lit(False))
-    markers = _chunk_markers(chunk_summary(keyed, market), market)
+    # The summary feeds both scan levels, so it is written once to the shared
+    # folder rather than planned twice over the data.
+    summary, _ = materialize(df.sparkSession, chunk_summary(keyed, market), "series-summary")
+    markers = _chunk_markers(summary, market)
     value_cols = [c for c in df.columns if c != market]
     marker_rows = markers.select(
         market,
