@@ -16,7 +16,7 @@ SCHEMA = "tipo_dolar string, fecha date, hora string, moneda string, compra doub
 rows = st.lists(
     st.tuples(
         st.sampled_from(["oficial", "blue", None]),
-        st.sampled_from([dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]),
+        st.sampled_from([dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 5), None]),
         st.sampled_from(["00:00:01.000000", "00:00:59.000000", "00:01:00.000000", "23:59:59.999999", None]),
         st.sampled_from(["USD", "EUR", None]),
         st.sampled_from([1.0, 1.5, 2.0]),
@@ -54,3 +54,23 @@ def test_scan_equals_single_window(spark, data, slot):
     assert _multiset(scanned.select(*cols, "_prev_compra", "_prev_venta")) == _multiset(
         expected.select(*cols, "_prev_compra", "_prev_venta")
     )
+
+
+def test_predecessor_skips_days_without_quotes(spark):
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    data = [
+        ("blue", d1, "10:00:00.000000", "USD", 1.0, 2.0, "a"),
+        ("blue", d1, "10:05:00.000000", "USD", 2.0, 3.0, "a"),
+        ("oficial", d2, "12:00:00.000000", "USD", 5.0, 6.0, "a"),
+        ("blue", d3, "09:00:00.000000", "USD", 3.0, 4.0, "a"),
+        ("blue", None, None, "USD", 4.0, 5.0, "a"),
+    ]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = series_scan(df, previous=True, position=True).select("tipo_dolar", "compra", "_pos", "_prev_compra")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("blue", 1.0, 1, None),
+        ("blue", 2.0, 2, 1.0),
+        ("blue", 3.0, 3, 2.0),
+        ("blue", 4.0, 4, 3.0),
+        ("oficial", 5.0, 1, None),
+    ]
