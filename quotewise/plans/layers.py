@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from quotewise.operators.joins import checked_broadcast, materialize
 from quotewise.operators.metrics import gold_metrics
 from quotewise.operators.series import DEFAULT_SLOT_SECONDS
 from quotewise.session import pin_utc
-from quotewise.sources.responses import accepted_elements, quotes_of, rejected_responses
+from quotewise.sources.responses import accepted, judge_responses, quotes_of, refused
 from quotewise.sources.catalog import register_store
 from quotewise.sources.tables import QuoteStore
 
@@ -52,14 +53,24 @@ def stamp_rows(quotes: DataFrame, now: str | dt.datetime | None, source: str, zo
 
 def bronze_rows(responses: DataFrame, now: str | dt.datetime | None, source: str = DEFAULT_SOURCE, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every quote of every accepted response as a stamped raw-log row."""
-    return stamp_rows(quotes_of(accepted_elements(responses), keep=()), now, source, zone)
+    return stamped_rows_of(judge_responses(responses), now, source, zone)
+
+
+def stamped_rows_of(judged: DataFrame, now: str | dt.datetime | None, source: str = DEFAULT_SOURCE, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Stamped raw-log rows of the accepted responses of a judged frame."""
+    return stamp_rows(quotes_of(accepted(judged), keep=()), now, source, zone)
 
 
 def quarantine(responses: DataFrame, path: str) -> int:
     """Append refused responses, with body and reason, to the quarantine folder,
     partitioned by reason. Returns the number of responses refused."""
+    return quarantine_judged(judge_responses(responses), path)
+
+
+def quarantine_judged(judged: DataFrame, path: str) -> int:
+    """Append the refused rows of a judged frame to the quarantine folder."""
     obs = Observation()
-    rejected = rejected_responses(responses).observe(obs, F.count(F.lit(1)).alias("rows"))
+    rejected = refused(judged).observe(obs, F.count(F.lit(1)).alias("rows"))
     rejected.write.mode("append").partitionBy("reason").parquet(path)
     return int(obs.get["rows"])
 
@@ -79,12 +90,21 @@ def bronze_load(
     zone: str = LOCAL_ZONE,
 ) -> BronzeLoad:
     """Create the day-partitioned raw log if absent, quarantine refused responses,
-    and append one stamped row per quote of every accepted response."""
+    and append one stamped row per quote of every accepted response.
+
+    Both writes read one judged frame, kept (memory, then local disk) for the
+    two of them, so each body is deduplicated and parsed once; a lost cached
+    partition is recomputed from the landed responses.
+    """
     pin_utc(spark)
     now = parse_instant(now)
     store.bronze.ensure(spark)
-    rejected = quarantine(responses, store.quarantine_path)
-    loaded = store.bronze.append(bronze_rows(responses, now, source, zone))
+    judged = judge_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = quarantine_judged(judged, store.quarantine_path)
+        loaded = store.bronze.append(stamped_rows_of(judged, now, source, zone))
+    finally:
+        judged.unpersist()
     return BronzeLoad(loaded, rejected)
 
 

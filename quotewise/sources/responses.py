@@ -84,16 +84,29 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """One row per response with its parsed elements and its verdict (`reason`)."""
+    return with_verdict(one_per_response(responses))
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """Refused rows of a judged frame, with the reason and the body."""
+    return judged.where(F.col("reason").isNotNull()).select("response_id", "received_at", "status", "reason", "body")
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """Accepted rows of a judged frame, with their parsed element array."""
+    return judged.where(F.col("reason").isNull()).select("response_id", "received_at", "_elements")
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """One row per refused response with the reason; the body is kept for quarantine."""
-    judged = with_verdict(one_per_response(responses))
-    return judged.where(F.col("reason").isNotNull()).select("response_id", "received_at", "status", "reason", "body")
+    return refused(judge_responses(responses))
 
 
 def accepted_elements(responses: DataFrame) -> DataFrame:
     """Accepted responses with their parsed element array."""
-    judged = with_verdict(one_per_response(responses))
-    return judged.where(F.col("reason").isNull()).select("response_id", "received_at", "_elements")
+    return accepted(judge_responses(responses))
 
 
 def quotes_of(elements_frame: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
