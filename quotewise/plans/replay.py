@@ -119,6 +119,12 @@ def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.incremental_scan(read_bronze(spark, tables_dir), mark)
 
 
+def bootstrap_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows a refresh reads when there is no cleaned layer yet: with no
+    mark, the whole raw log."""
+    return incremental.incremental_scan(read_bronze(spark, tables_dir), incremental.high_water_mark(None))
+
+
 def latest_quote_today(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW) -> DataFrame:
     """Today's newest stored prices per market and currency."""
     return incremental.latest_quote_today(read_silver(spark, tables_dir), _today(now))
