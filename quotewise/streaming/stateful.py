@@ -5,7 +5,7 @@ filter is a per-group state machine run with applyInPandasWithState: it keeps
 the newest emitted quote of each (market, currency, local day) in the
 checkpoint and judges rows one by one in arrival order. A micro-batch bounds
 the rows a group presents at once, so even the busiest series is handled in
-bounded batches, and state of a day is dropped once the day is over.
+bounded batches, and the state of a day is dropped once the day is over.
 """
 
 from __future__ import annotations
@@ -61,10 +61,11 @@ def _watermarked(cleaned: DataFrame, delay: str) -> DataFrame:
 
 
 # Changes only: per (market, currency, local day), emit a quote only when its
-# prices differ from the newest emitted quote. Groups are (market, currency);
-# the state holds one entry per live local day: that day's newest emitted
-# quote (event time and prices), the event times already seen (the dedup of
-# the day's quote keys) and when the entry expires.
+# prices differ from the newest emitted quote. Each group is one such day of
+# one series, so a long replay spreads a busy market over many tasks. The
+# state holds the day's newest emitted quote (event time and prices), the
+# event times already seen (the dedup of the day's quote keys) and when the
+# state expires.
 
 NO_EVENT = np.iinfo("int64").min
 DAY_MS = 86_400_000
@@ -73,18 +74,17 @@ DAY_MS = 86_400_000
 _ARRIVAL_ORDER = ["fecha_carga", "fechaActualizacion", "compra", "venta", "fuente"]
 
 CHANGES_STATE = (
-    "days array<struct<fecha: date, expires_ms: bigint, event_micros: bigint, "
-    "compra: double, venta: double, seen: array<bigint>>>"
+    "expires_ms bigint, event_micros bigint, compra double, venta double, seen array<bigint>"
 )
 
 
 def _day_expiry_ms(day) -> int:
-    """When a day's entry may go: the watermark is a full day past the day's end."""
+    """When a day's state may go: the watermark is a full day past the day's end."""
     return int(pd.Timestamp(day).value // 1_000_000) + 2 * DAY_MS
 
 
 def _judge_day(events: list[int], buys: list[float], sells: list[float], entry: list) -> list[bool]:
-    """Run one day's rows, in arrival order, through the day's state entry."""
+    """Run one day's rows, in arrival order, through the day's state."""
     _, ts, compra, venta, seen = entry
     keep = [False] * len(events)
     for i, e in enumerate(events):
@@ -104,57 +104,53 @@ def _judge_day(events: list[int], buys: list[float], sells: list[float], entry:
 
 
 def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    days: dict = {}
+    if state.hasTimedOut:
+        state.remove()
+        return
     if state.exists:
-        for d in state.get[0]:
-            days[d["fecha"]] = [d["expires_ms"], d["event_micros"], d["compra"], d["venta"], set(d["seen"] or [])]
-    out = None
-    if not state.hasTimedOut:
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="last")
-        rows = rows.reset_index(drop=True)
-        keep = np.zeros(len(rows), dtype=bool)
-        loads = _micros(rows["fecha_carga"]) // 1000
-        events = _micros(rows["fechaActualizacion"])
-        buys = rows["compra"].to_numpy(dtype="float64")
-        sells = rows["venta"].to_numpy(dtype="float64")
-        fechas = [None if pd.isna(f) else f for f in rows["fecha"].tolist()]
-        positions: dict = {}
-        for i, f in enumerate(fechas):
-            positions.setdefault(f, []).append(i)
-        for day, idx in positions.items():
-            entry = days.get(day)
-            if entry is None:
-                entry = [0, None, None, None, set()]
-                days[day] = entry
-            expiry = _day_expiry_ms(day) if day is not None else int(loads[idx].max()) + 2 * DAY_MS
-            entry[0] = max(entry[0], expiry)
-            keep[idx] = _judge_day(events[idx].tolist(), buys[idx].tolist(), sells[idx].tolist(), entry)
-        if keep.any():
-            out = rows.loc[keep, _COLUMNS]
-    watermark = state.getCurrentWatermarkMs()
-    live = {d: e for d, e in days.items() if e[0] > watermark}
-    if live:
-        state.update(([(d, e[0], e[1], e[2], e[3], sorted(e[4])) for d, e in live.items()],))
-        state.setTimeoutTimestamp(min(e[0] for e in live.values()))
+        expires, ts, compra, venta, seen = state.get
+        entry = [expires, ts, compra, venta, set(seen or [])]
+    else:
+        entry = [0, None, None, None, set()]
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="last")
+    rows = rows.reset_index(drop=True)
+    day = key[2]
+    if day is None or pd.isna(day):
+        expiry = int((_micros(rows["fecha_carga"]) // 1000).max()) + 2 * DAY_MS
+    else:
+        expiry = _day_expiry_ms(day)
+    entry[0] = max(entry[0], expiry)
+    keep = np.array(
+        _judge_day(
+            _micros(rows["fechaActualizacion"]).tolist(),
+            rows["compra"].to_numpy(dtype="float64").tolist(),
+            rows["venta"].to_numpy(dtype="float64").tolist(),
+            entry,
+        ),
+        dtype=bool,
+    )
+    if entry[0] > state.getCurrentWatermarkMs():
+        state.update((entry[0], entry[1], entry[2], entry[3], sorted(entry[4])))
+        state.setTimeoutTimestamp(entry[0])
     elif state.exists:
         state.remove()
-    if out is not None:
-        yield out
+    if keep.any():
+        yield rows.loc[keep, _COLUMNS]
 
 
 def stream_changes_only(cleaned: DataFrame) -> DataFrame:
-    """Emit a quote only when its prices differ from the group's newest emitted quote.
+    """Emit a quote only when its prices differ from its day's newest emitted quote.
 
-    Quotes are judged per (market, currency, local date), NULL matching NULL;
-    the Python calls are per (market, currency), each holding the state of its
-    live days. Rows with no event time always pass. A day's state is dropped
-    once the watermark on load time is a day past the day's end.
+    Quotes are judged per (market, currency, local date), NULL matching NULL,
+    one Python call and one state per such group. Rows with no event time
+    always pass. A day's state is dropped once the watermark on load time is a
+    day past the day's end.
     """
     watermarked = _watermarked(cleaned, "1 day")
-    return watermarked.groupBy("tipo_dolar", "moneda").applyInPandasWithState(
+    return watermarked.groupBy("tipo_dolar", "moneda", "fecha").applyInPandasWithState(
         changes_only_step,
         outputStructType=SILVER_SCHEMA,
         stateStructType=CHANGES_STATE,
