@@ -31,6 +31,9 @@ _COLUMNS = SILVER_SCHEMA.fieldNames()
 
 def _micros(ts: pd.Series) -> np.ndarray:
     """Epoch microseconds of a timestamp column, NULL as the smallest value."""
+    if pd.api.types.is_datetime64_dtype(ts):
+        # NaT is the smallest int64, so it needs no separate mask.
+        return ts.to_numpy(dtype="datetime64[us]").view("int64")
     values = pd.to_datetime(ts)
     out = values.astype("datetime64[us]").astype("int64").to_numpy(copy=True)
     out[values.isna().to_numpy()] = np.iinfo("int64").min
@@ -78,6 +81,23 @@ CHANGES_STATE = (
 )
 
 
+def _arrival_order(rows: pd.DataFrame) -> np.ndarray:
+    """Row positions sorted by the arrival columns, NULLs last in each; ties keep input order."""
+    keys = []
+    for name in _ARRIVAL_ORDER:
+        col = rows[name]
+        missing = col.isna().to_numpy()
+        if name == "fuente":
+            values = pd.factorize(col, sort=True)[0]
+        elif name in ("compra", "venta"):
+            values = np.where(missing, 0.0, col.to_numpy(dtype="float64"))
+        else:
+            values = _micros(col)
+        keys += [missing, values]
+    # np.lexsort is stable and takes its primary key last.
+    return np.lexsort(keys[::-1])
+
+
 def _day_expiry_ms(day) -> int:
     """When a day's state may go: the watermark is a full day past the day's end."""
     return int(pd.Timestamp(day).value // 1_000_000) + 2 * DAY_MS
@@ -114,9 +134,7 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         entry = [0, None, None, None, set()]
     parts = list(batches)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="last")
-    rows = rows.reset_index(drop=True)
+    order = _arrival_order(rows) if len(rows) > 1 else np.zeros(len(rows), dtype="int64")
     day = key[2]
     if day is None or pd.isna(day):
         expiry = int((_micros(rows["fecha_carga"]) // 1000).max()) + 2 * DAY_MS
@@ -125,9 +143,9 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     entry[0] = max(entry[0], expiry)
     keep = np.array(
         _judge_day(
-            _micros(rows["fechaActualizacion"]).tolist(),
-            rows["compra"].to_numpy(dtype="float64").tolist(),
-            rows["venta"].to_numpy(dtype="float64").tolist(),
+            _micros(rows["fechaActualizacion"])[order].tolist(),
+            rows["compra"].to_numpy(dtype="float64")[order].tolist(),
+            rows["venta"].to_numpy(dtype="float64")[order].tolist(),
             entry,
         ),
         dtype=bool,
@@ -138,7 +156,7 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     elif state.exists:
         state.remove()
     if keep.any():
-        yield rows.loc[keep, _COLUMNS]
+        yield rows[_COLUMNS].take(order[keep])
 
 
 def stream_changes_only(cleaned: DataFrame) -> DataFrame:
