@@ -19,24 +19,23 @@ from pyspark.sql import functions as F
 from quotewise.operators.joins import materialize
 
 MIN_DOCUMENTS = 10
-SPACE = " \t\n\r\x0b\x0c"
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-# Bits of a filter: BITS_PER_KEY for each line expected, at most 2^MAX_LOG_BITS.
-BITS_PER_KEY = 10
+SPACE = b" \t\n\r\x0b\x0c"
+# Bits of a filter: BITS_PER_DOCUMENT for each document (about 10 a line), at most 2^MAX_LOG_BITS.
+BITS_PER_DOCUMENT = 128
 MIN_LOG_BITS = 16
 MAX_LOG_BITS = 30
 PROBES = 2
 CHUNK = 1 << 16
 
 
-def line_keys(text: str | None) -> list[str]:
-    """The key of every line: white space stripped at both ends, A to Z lower-cased."""
-    return [line.strip(SPACE).translate(LOWER) for line in (text or "").split("\n")]
+def line_keys(text: str | None) -> list[bytes]:
+    """The key of every line: white space stripped at both ends, A to Z lower-cased, in UTF-8."""
+    return [line.strip(SPACE) for line in (text or "").encode("utf-8", "replace").lower().split(b"\n")]
 
 
-def probes(keys: list[str], log_bits: int) -> np.ndarray:
+def probes(keys: list[bytes], log_bits: int) -> np.ndarray:
     """The filter bits of each key, one row a probe."""
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, [k.encode("utf-8", "replace") for k in keys]), np.uint64, len(keys))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
     shift = np.uint64(64 - log_bits)
     return np.stack([(h * np.uint64(odd)) >> shift for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)[:PROBES]])
 
@@ -49,7 +48,7 @@ class SeenTwice:
         self.once = np.zeros(1 << (log_bits - 3), dtype=np.uint8)
         self.twice = np.zeros_like(self.once)
 
-    def add(self, keys: list[str]) -> None:
+    def add(self, keys: list[bytes]) -> None:
         """Add keys that are distinct among themselves."""
         at = probes(keys, self.log_bits)
         byte, bit = at >> np.uint64(3), np.left_shift(1, at & np.uint64(7)).astype(np.uint8)
@@ -70,20 +69,19 @@ def merge(once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_line_filter(spark: SparkSession, docs: DataFrame) -> tuple[bytes, int]:
     """The filter of keys that at least two documents seem to share, and its size as a power of two.
 
-    Its size follows the number of lines up to 2^MAX_LOG_BITS bits (128 MB), so
+    Its size follows the number of documents up to 2^MAX_LOG_BITS bits (128 MB), so
     it can be sent to every executor; a corpus beyond that only has more lines
     suspected. As many tasks as the cluster runs at once fill filters, and only
     chunks with a bit set are shuffled.
     """
-    lines = docs.select(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 1
-    log_bits = min(MAX_LOG_BITS, max(MIN_LOG_BITS, int(lines * BITS_PER_KEY - 1).bit_length()))
+    log_bits = min(MAX_LOG_BITS, max(MIN_LOG_BITS, (docs.count() * BITS_PER_DOCUMENT).bit_length()))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = SeenTwice(log_bits)
         for batch in batches:
             for text in batch["text"]:
                 keys = set(line_keys(text))
-                keys.discard("")
+                keys.discard(b"")
                 if keys:
                     seen.add(list(keys))
         for at in range(0, len(seen.once), CHUNK):
@@ -139,7 +137,7 @@ def drop_shared_lines(
                     }
                 )
                 found["first"] = ~found.assign(row=row).duplicated(["row", "key"])
-                yield found[found["key"] != ""]
+                yield found[found["key"] != b""]
 
     kind = dict(docs.dtypes)["doc_id"]
     named = F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))
@@ -147,14 +145,16 @@ def drop_shared_lines(
     found, _ = materialize(
         spark,
         keyed.select("row_key", "doc_id", "text").mapInPandas(
-            suspects, f"row_key binary, doc_id {kind}, line long, key string, first boolean"
+            suspects, f"row_key binary, doc_id {kind}, line long, key binary, first boolean"
         ),
         "suspected-lines",
     )
     counts = found.groupBy("key").agg(
         F.sum(F.col("first").cast("long")).alias("documents"), F.min(F.struct("doc_id", "line")).alias("origin")
     )
-    lost = found.join(counts.where(F.col("documents") >= min_documents), "key")
+    # Written first, so that the join can send a short list to all tasks, or else split a frequent key.
+    common, _ = materialize(spark, counts.where(F.col("documents") >= min_documents), "shared-lines")
+    lost = found.join(common, "key")
     if keep_first:
         lost = lost.where(~F.struct("doc_id", "line").eqNullSafe(F.col("origin")))
     lost = lost.groupBy("row_key").agg(F.collect_set("line").alias("lost"))
