@@ -50,24 +50,47 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = id_width(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
-        whole, *parts = self.ids(["a b\nc, d  1", "a", "b", "c,", "d", "", "1"])
+        whole, *parts = self.ids(["a b\nc, dé.  1", "a", "b", "c", ",", "dé", ".", "", "1"])
         self.by_word = whole == b"".join(parts)
+        self.marks = dict(zip(("", ",", "."), self.ids(["", ",", "."]), strict=True))
+        digits, *parts = self.ids(["ab0cd0é", "ab", "0", "cd", "0", "é"])
+        self.zero = parts[1] if digits == b"".join(parts) and len(parts[1]) == self.width else None
+        upper, lower = self.ids(["AB Cd", "ab cd"])
+        self.lower_case = upper == lower
 
     def ids(self, texts: list[str]) -> list[bytes]:
         code = "H" if self.width == 2 else "I"
         return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """`ids` of words of letters alone, encoded as one text with zeros between them."""
+        if not words or not self.zero:
+            return self.ids(words)
+        (joined,) = self.ids(["0".join(words)])
+        ids = np.frombuffer(joined, f"<u{self.width}")
+        ends = np.flatnonzero(ids == np.frombuffer(self.zero, ids.dtype)[0]) * self.width
+        return [joined[a:b] for a, b in zip([0, *(ends + self.width).tolist()], [*ends.tolist(), len(joined)], strict=True)]
+
+    def learn(self, words: set[str]) -> None:
+        """Remember new words. One that ends in a comma or full stop has the ids of both parts."""
+        parts = [(w[:-1], w[-1]) if w[-1:] in (",", ".") and w[-2:-1].isalpha() else (w, "") for w in words]
+        stems = {stem for stem, _ in parts}.difference(self.known)
+        letters = [w for w in stems if w.isalpha()]
+        others = [w for w in stems if not w.isalpha()]
+        self.known.update(zip(letters, self.word_ids(letters), strict=True))
+        self.known.update(zip(others, self.ids(others), strict=True))
+        self.known.update((stem + mark, self.known[stem] + self.marks[mark]) for stem, mark in parts if mark)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self.ids(texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.known = {}
-            new = set().union(*split)
-        words = list(new)
-        self.known.update(zip(words, self.ids(words), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        same = [t.lower() if self.lower_case and t.isascii() else t for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in same]
+        known = self.known
+        self.learn(set().union(*split).difference(known))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def id_width(vocabulary: int) -> int:
