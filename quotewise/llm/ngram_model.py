@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotewise.operators.joins import materialize
+
 ORDER = 4
 HASHES = 8_388_593
 # Lower case, digits as one symbol, white space as one symbol.
@@ -145,7 +147,7 @@ class NgramModel:
         return float(-(self.log_probability(language, packed) @ times) / times.sum()) if len(times) else 0.0
 
 
-def fit_ngram_model(counts: DataFrame) -> NgramModel:
+def fit_ngram_model(spark: SparkSession, counts: DataFrame) -> NgramModel:
     """The smoothed model of `counts` (language, gram, count).
 
     Below the highest order an n-gram counts once for each byte it was seen after.
@@ -153,10 +155,12 @@ def fit_ngram_model(counts: DataFrame) -> NgramModel:
     orders = [counts]
     for k in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))
-        orders.insert(0, orders[0].groupBy("language", suffix.alias("gram")).agg(F.count(F.lit(1)).alias("count")))
+        seen = orders[0].groupBy("language", suffix.alias("gram")).agg(F.count(F.lit(1)).alias("count"))
+        orders.insert(0, materialize(spark, seen, "ngram-counts")[0])
     grams, contexts, lower = [], [], None
     for k, table in enumerate(orders):
-        level = smooth(table.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))), lower)
+        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))
+        level, _ = materialize(spark, smooth(table.withColumn("suffix", suffix), lower), "ngram-probabilities")
         grams.append(hashed(level, "gram", "p"))
         contexts.append(hashed(level, "context", "rest"))
         lower = level.select("language", F.col("gram").alias("suffix"), F.col("p").alias("lower_p"))

@@ -14,13 +14,16 @@ deficits carry across sequences and partitions alike.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,7 +37,8 @@ TOKENIZER = "word_bpe_49k.json"
 CELLS = 4096
 ROUNDS_PER_GROUP = 4096
 # Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
+END_OF_WORD = b"\xff"
 
 
 class TextEncoder:
@@ -45,6 +49,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core runs a task of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -52,9 +57,8 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
         whole, *parts = self.ids(["a b\nc, dé.  1", "a", "b", "c", ",", "dé", ".", "", "1"])
         self.by_word = whole == b"".join(parts)
-        self.marks = dict(zip(("", ",", "."), self.ids(["", ",", "."]), strict=True))
-        digits, *parts = self.ids(["ab0cd0é", "ab", "0", "cd", "0", "é"])
-        self.zero = parts[1] if digits == b"".join(parts) and len(parts[1]) == self.width else None
+        self.marks = dict(zip(",.", self.ids([",", "."]), strict=True))
+        self.merge_word = word_merger(json.loads(self.tokenizer.to_str())["model"]) if self.by_word else None
         upper, lower = self.ids(["AB Cd", "ab cd"])
         self.lower_case = upper == lower
 
@@ -62,24 +66,23 @@ class TextEncoder:
         code = "H" if self.width == 2 else "I"
         return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def word_ids(self, words: list[str]) -> list[bytes]:
-        """`ids` of words of letters alone, encoded as one text with zeros between them."""
-        if not words or not self.zero:
-            return self.ids(words)
-        (joined,) = self.ids(["0".join(words)])
-        ids = np.frombuffer(joined, f"<u{self.width}")
-        ends = np.flatnonzero(ids == np.frombuffer(self.zero, ids.dtype)[0]) * self.width
-        return [joined[a:b] for a, b in zip([0, *(ends + self.width).tolist()], [*ends.tolist(), len(joined)], strict=True)]
-
     def learn(self, words: set[str]) -> None:
-        """Remember new words. One that ends in a comma or full stop has the ids of both parts."""
-        parts = [(w[:-1], w[-1]) if w[-1:] in (",", ".") and w[-2:-1].isalpha() else (w, "") for w in words]
-        stems = {stem for stem, _ in parts}.difference(self.known)
-        letters = [w for w in stems if w.isalpha()]
-        others = [w for w in stems if not w.isalpha()]
-        self.known.update(zip(letters, self.word_ids(letters), strict=True))
-        self.known.update(zip(others, self.ids(others), strict=True))
-        self.known.update((stem + mark, self.known[stem] + self.marks[mark]) for stem, mark in parts if mark)
+        """Remember new words.
+
+        A letter and a final comma or full stop are encoded apart in any case, so
+        only the stem is encoded. Lower-case stems need just the vocabulary's merges.
+        """
+        known, merge, code = self.known, self.merge_word, "H" if self.width == 2 else "I"
+        marked = [w for w in words if w.endswith((",", ".")) and w[-2:-1].isalpha()]
+        others = []
+        for w in words.difference(marked).union([w[:-1] for w in marked]).difference(known):
+            if merge and w.isalpha() and w.islower() and is_normalized("NFC", w):
+                known[w] = array(code, merge(w.encode() + END_OF_WORD)).tobytes()
+            else:
+                others.append(w)
+        known.update(zip(others, self.ids(others), strict=True))
+        for w in marked:
+            known[w] = known[w[:-1]] + self.marks[w[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -93,6 +96,30 @@ class TextEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+def word_merger(model: dict) -> Callable[[bytes], list[int]] | None:
+    """A fast byte-pair encoder of single words for a vocabulary whose last tokens of a word end in `</w>`.
+
+    The end of a word is written as a byte that UTF-8 never has. None if the
+    vocabulary is of another kind or its merges are not in order of id.
+    """
+    if model["type"] != "BPE" or model.get("end_of_word_suffix") != "</w>":
+        return None
+    merged = [model["vocab"].get("".join(pair)) for pair in model["merges"]]
+    if None in merged or merged != sorted(merged):
+        return None
+    # Vocabularies write a byte that prints as itself and the others as U+0100 and up.
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printing]
+    byte_of = {chr(b): b for b in printing} | {chr(256 + n): b for n, b in enumerate(others)}
+    ranks = {}
+    for token, number in model["vocab"].items():
+        start = token.removesuffix("</w>")
+        if all(c in byte_of for c in start):
+            ranks[bytes(byte_of[c] for c in start) + (END_OF_WORD if start != token else b"")] = number
+    encoding = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    return getattr(encoding, "_encode_single_piece", None)
+
+
 def id_width(vocabulary: int) -> int:
     """Bytes an id takes: 2 for up to 65,536 ids, else 4."""
     return 2 if vocabulary <= 1 << 16 else 4

@@ -80,7 +80,7 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Add `language`, its number, and the struct `measures` (MEASURES) by a model of the corpus itself."""
     numbered = docs.withColumn("language", language_numbers(docs))
     counts, _ = materialize(spark, count_ngrams(numbered), "ngram-counts")
-    model = spark.sparkContext.broadcast(fit_ngram_model(counts))
+    model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts))
 
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, languages in batches:

@@ -45,9 +45,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     length, so its sums fit one task.
     """
     up_to = Window.partitionBy(F.lit(0)).orderBy("n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(F.lit(0)).orderBy("n_tokens").rowsBetween(1, Window.unboundedFollowing)
-    longer = F.coalesce(F.sum("documents").over(after), F.lit(0))
     fitting = F.sum("documents").over(up_to)
+    longer = F.sum("documents").over(Window.partitionBy(F.lit(0))) - fitting
     tokens = F.sum(F.col("n_tokens") * F.col("documents")).over(up_to)
     return histogram.select(
         "n_tokens",
