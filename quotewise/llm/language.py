@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.llm.batches import in_small_batches
+
 # Families of related languages by ISO 639-1 code; a language of no family here is one by itself.
 FAMILIES = {
     "germanic": "en de nl sv da no nb nn is fy af lb yi",
@@ -175,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     named like the two added ones are replaced; an empty table gives an empty
     result.
     """
-    kept = docs.drop("lang_pred", "score")
+    kept = in_small_batches(docs).drop("lang_pred", "score")
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.llm.batches import in_small_batches
 from quotewise.operators.joins import materialize
 
 MIN_DOCUMENTS = 10
@@ -93,7 +94,7 @@ def repeated_line_filter(spark: SparkSession, docs: DataFrame) -> tuple[bytes, i
         once, twice = (np.stack([np.frombuffer(x, np.uint8) for x in pdf[c]]) for c in ("once", "twice"))
         return pd.DataFrame([(pdf["at"].iloc[0], merge(once, twice)[1].tobytes())], columns=["at", "twice"])
 
-    builders = docs.select("text").coalesce(spark.sparkContext.defaultParallelism)
+    builders = in_small_batches(docs).select("text").coalesce(spark.sparkContext.defaultParallelism)
     chunks = builders.mapInPandas(fill, "at long, once binary, twice binary").groupBy("at")
     repeated = np.zeros(1 << (log_bits - 3), dtype=np.uint8)
     for row in chunks.applyInPandas(join_chunks, "at long, twice binary").toLocalIterator():

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotewise.llm.batches import in_small_batches
 from quotewise.operators.joins import materialize
 
 ORDER = 4
 HASHES = 8_388_593
+MIN_DOCUMENTS = 2
 # Lower case, digits as one symbol, white space as one symbol.
 FOLD = bytes(
     ord(" ") if c in b"\t\n\r\x0b\x0c" else ord("0") if chr(c).isdigit() and c < 128 else c + 32 if 65 <= c <= 90 else c
@@ -37,34 +39,39 @@ def ngrams(text: str) -> np.ndarray:
     return packed
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """`language` (a small integer), `gram` and `count` over all of `docs` (language, text)."""
+def count_ngrams(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """`language` (a small integer), `gram` and `count` over all of `docs` (language, text).
 
-    def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        values, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return values, np.bincount(place, np.concatenate(counts), len(values)).astype(np.int64)
+    N-grams of fewer than `min_documents` documents are left out: a model that
+    knew them would find the one strange document that has them quite likely.
+    """
+
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        """Rows of n-gram, count and documents, added up by n-gram."""
+        key, count, documents = np.concatenate(parts, axis=1)
+        values, place = np.unique(key, return_inverse=True)
+        sums = [np.bincount(place, x, len(values)).astype(np.int64) for x in (count, documents)]
+        return np.stack([values, *sums])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        parts, rows = [np.empty((3, 0), np.int64)], 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                found = [ngrams(t or "") | language << 8 * ORDER for language, t in zip(part["language"], part["text"], strict=True)]
-                new = np.unique(np.concatenate(found), return_counts=True)
-                keys.append(new[0])
-                counts.append(new[1])
-                if sum(map(len, keys[1:])) > 2 * len(keys[0]) + 1_000_000:
-                    total = summed(keys, counts)
-                    keys, counts = [total[0]], [total[1]]
-        key, number = summed(keys, counts)
-        for at in range(0, len(key), 100_000):
-            part = key[at : at + 100_000]
-            yield pd.DataFrame(
-                {"language": part >> 8 * ORDER, "gram": part & ((1 << 8 * ORDER) - 1), "count": number[at : at + 100_000]}
-            )
-
-    counted = docs.select("language", "text").mapInPandas(count, "language long, gram long, count long")
-    return counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+            for language, text in zip(batch["language"], batch["text"], strict=True):
+                grams, times = np.unique(ngrams(text or ""), return_counts=True)
+                parts.append(np.stack([grams | language << 8 * ORDER, times, np.ones_like(times)]))
+                rows += len(grams)
+                if rows > 1_000_000:
+                    parts, rows = [summed(parts)], 0
+        total = summed(parts)
+        for at in range(0, total.shape[1], 100_000):
+            key, number, documents = total[:, at : at + 100_000]
+            gram = key & ((1 << 8 * ORDER) - 1)
+            yield pd.DataFrame({"language": key >> 8 * ORDER, "gram": gram, "count": number, "documents": documents})
+
+    schema = "language long, gram long, count long, documents long"
+    counted = in_small_batches(docs).select("language", "text").mapInPandas(count, schema).groupBy("language", "gram")
+    common = counted.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    return common.where(F.col("documents") >= min_documents).drop("documents")
 
 
 def discounts(grams: DataFrame) -> DataFrame:

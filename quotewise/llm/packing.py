@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotewise.llm.batches import in_small_batches
 from quotewise.operators.joins import materialize
 
 LENGTH = 2048
@@ -37,7 +38,7 @@ TOKENIZER = "word_bpe_49k.json"
 CELLS = 4096
 ROUNDS_PER_GROUP = 4096
 # Distinct words whose ids a Python worker remembers.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
 END_OF_WORD = b"\xff"
 
 
@@ -76,7 +77,7 @@ class TextEncoder:
         marked = [w for w in words if w.endswith((",", ".")) and w[-2:-1].isalpha()]
         others = []
         for w in words.difference(marked).union([w[:-1] for w in marked]).difference(known):
-            if merge and w.isalpha() and w.islower() and is_normalized("NFC", w):
+            if merge and w.isalpha() and w.islower() and (w.isascii() or is_normalized("NFC", w)):
                 known[w] = array(code, merge(w.encode() + END_OF_WORD)).tobytes()
             else:
                 others.append(w)
@@ -146,7 +147,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
 
     kinds = dict(docs.dtypes)
     schema = f"doc_id {kinds['doc_id']}, source {kinds['source']}, ids binary, width int, n_tokens long"
-    return docs.select("doc_id", "source", "text").mapInPandas(encode, schema)
+    return in_small_batches(docs).select("doc_id", "source", "text").mapInPandas(encode, schema)
 
 
 def stream_starts(spark: SparkSession, queued: DataFrame, length: int) -> DataFrame:

@@ -87,7 +87,9 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
             yield pd.DataFrame([measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)], columns=names)
 
     names = [part.split()[0] for part in MEASURES.split(", ")]
-    return numbered.withColumn("measures", F.pandas_udf(score, MEASURES)("text", "language"))
+    # A function of unknown outcome is not repeated where a filter reads its result.
+    scored = F.pandas_udf(score, MEASURES).asNondeterministic()
+    return numbered.withColumn("measures", scored("text", "language"))
 
 
 def base_failed() -> Column:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.llm.batches import in_small_batches
+
 # Labelled and unlabelled documents that are learnt from, about.
 LABELLED_ROWS = 4000
 POOL_ROWS = 4000
@@ -166,7 +168,7 @@ def score_documents(docs: DataFrame, model: TwoViews | None) -> DataFrame:
     ones are replaced; an empty table gives an empty result.
     """
     added = ["score", "text_score", "metadata_score"]
-    kept = docs.drop(*added)
+    kept = in_small_batches(docs).drop(*added)
     if model is None:
         return kept.withColumns({c: F.lit(0.0) for c in added})
 

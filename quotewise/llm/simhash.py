@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.llm.batches import in_small_batches
 from quotewise.llm.components import components
 from quotewise.operators.joins import materialize
 
@@ -72,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 fp = simhash([t or "" for t in part["text"]], shingle_words).view(np.int64)
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "fp": fp})
 
-    return docs.select("doc_id", "text").mapInPandas(hash_texts, f"doc_id {dict(docs.dtypes)['doc_id']}, fp long")
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(hash_texts, f"doc_id {dict(docs.dtypes)['doc_id']}, fp long")
 
 
 @lru_cache(maxsize=2)

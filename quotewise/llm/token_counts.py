@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotewise.llm.batches import in_small_batches
 from quotewise.llm.packing import TOKENIZER, text_encoder
 
 
@@ -33,7 +34,7 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield pd.Series([len(x) // encoder.width for x in ids], dtype="int64")
 
     n_tokens = F.pandas_udf(lengths, "long")("text").alias("n_tokens")
-    return docs.select(n_tokens).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    return in_small_batches(docs).select(n_tokens).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
