@@ -82,7 +82,8 @@ def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused responses with the reason; also written, with body, to a quarantine folder."""
     path = fresh_folder(spark, "quarantine")
     layers.quarantine(read_responses(spark, tables_dir), path)
-    back = spark.read.parquet(path)
+    schema = "response_id long, received_at timestamp, status int, body string, reason string"
+    back = spark.read.schema(schema).parquet(path)  # no file to infer it from if nothing was refused
     return back.select("response_id", "received_at", "status", "reason")
 
 

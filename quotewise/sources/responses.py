@@ -30,7 +30,10 @@ INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
 # JSON's insignificant white space around a document.
 JSON_SPACE = " \t\n\r"
 
-_ELEMENTS = "array<map<string,string>>"
+# The body is parsed inside one more pair of brackets: text after the array's end
+# then makes a second element or an error, which the parser would ignore otherwise.
+_ELEMENTS = "array<array<map<string,string>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def one_per_response(responses: DataFrame) -> DataFrame:
@@ -66,7 +69,8 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     """Add `_elements` (the parsed array) and `reason` (NULL when accepted)."""
     body = F.col("body")
     trimmed = F.btrim(body, F.lit(JSON_SPACE))
-    elements = F.from_json(body, _ELEMENTS)
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _ELEMENTS, _STRICT_JSON)
+    elements = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
     parsed = responses.withColumn("_elements", elements)
     is_array = trimmed.startswith(F.lit("[")) & trimmed.endswith(F.lit("]"))
     well_formed = (

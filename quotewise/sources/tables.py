@@ -9,7 +9,6 @@ layer's column order. Writes report the number of rows written through an
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,28 +23,21 @@ from quotewise.config import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 _GLOB = set("*?[{")
 
 
-def path_exists(path: str) -> bool | None:
-    """Whether `path` exists, asked of the file system directly; None when the
-    path is a glob or its scheme is one pyarrow cannot open."""
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether `path` exists on the file system that Spark resolves it to; None for a glob.
+
+    A path without a scheme lies on the session's default file system. A file
+    system that cannot be asked raises its error: only a confirmed absence counts.
+    """
     if _GLOB & set(path):
         return None
-    try:
-        from pyarrow import fs
-
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-            while path.startswith("//"):
-                path = path[1:]
-        uri = path if "://" in path else "file://" + os.path.abspath(path)
-        filesystem, inner = fs.FileSystem.from_uri(uri)
-        return filesystem.get_file_info(inner).type != fs.FileType.NotFound
-    except Exception:
-        return None
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop)
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet data at `path` in `schema`'s column order, or None if the path is absent."""
-    if path_exists(path) is False:
+    if path_exists(spark, path) is False:
         return None
     try:
         df = spark.read.schema(schema).parquet(path)

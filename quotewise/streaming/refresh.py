@@ -1,28 +1,33 @@
 """The raw-to-cleaned refresh run continuously over the raw log read as a stream.
 
-Each micro-batch of raw rows goes through the batch refresh: rows loaded
-after the cleaned layer's high-water mark are cleaned and deduplicated, rows
-repeating today's stored prices are dropped, the rest is appended. The mark
-is read from the cleaned layer when the query starts (also after a failure)
-and then advanced by each appended batch, so a micro-batch replayed after a
-restart finds its rows below the mark and appends nothing twice, and no
-micro-batch scans the whole cleaned layer.
+The stream takes over where the batch refreshes ended: raw rows loaded after the
+cleaned layer's high-water mark at the first start are cleaned and deduplicated,
+rows repeating today's stored prices are dropped, the rest is appended. That mark
+is saved beside the checkpoint and never moves, so neither the rest of a poll
+that was cut in two nor a late load is lost.
+
+The rows of each micro-batch are saved under its id before they are appended. If
+the stream stops between the append and its commit, the batch comes again with
+the same id; the saved rows are then appended only where the layer lacks them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewise.config import BRONZE_SCHEMA, LOCAL_ZONE
+from quotewise.config import BRONZE_SCHEMA, LOCAL_ZONE, SILVER_SCHEMA
 from quotewise.functions.clock import local_today, parse_instant
-from quotewise.operators.joins import materialize
+from quotewise.operators.joins import materialize, null_safe_on
 from quotewise.operators.incremental import high_water_mark
 from quotewise.plans.layers import plan_refresh
 from quotewise.session import pin_utc
-from quotewise.sources.tables import Layer
+from quotewise.sources.tables import Layer, path_exists, read_parquet_if_exists
 
 
 def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,43 +38,57 @@ def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-class _Mark:
-    """The cleaned layer's high-water mark, read once and then kept current."""
+MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType())])
 
-    def __init__(self) -> None:
-        self.known = False
-        self.value: dt.datetime | None = None
 
-    def get(self, spark: SparkSession, silver: Layer) -> dt.datetime | None:
-        if not self.known:
-            self.value = high_water_mark(silver.read(spark))
-            self.known = True
-        return self.value
+def starting_mark(spark: SparkSession, silver: Layer, checkpoint: str) -> dt.datetime | None:
+    """The cleaned layer's high-water mark when the stream with this checkpoint first started."""
+    path = f"{checkpoint.rstrip('/')}-starting-mark"
+    saved = read_parquet_if_exists(spark, path, MARK_SCHEMA)
+    row = saved.first() if saved is not None else None
+    if row is None:
+        row = spark.createDataFrame([(high_water_mark(silver.read(spark)),)], MARK_SCHEMA).first()
+        spark.createDataFrame([row], MARK_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    return row["mark"]
 
-    def advance(self, appended: DataFrame) -> None:
-        newest = high_water_mark(appended)
-        if newest is not None and (self.value is None or newest > self.value):
-            self.value = newest
+
+def missing_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows that `stored` does not hold, comparing every column and matching NULLs."""
+    if stored is None:
+        return rows
+    names = rows.columns
+    have = stored.select(*[F.col(c).alias(f"have_{c}") for c in names])
+    return rows.join(have, null_safe_on(rows, have, names, "have_"), "left_anti")
 
 
 def refresh_batch(
     spark: SparkSession,
     batch: DataFrame,
     silver: Layer,
-    now: str | dt.datetime | None = None,
+    now: str | dt.datetime | None,
+    mark: dt.datetime | None,
+    saved: str,
     zone: str = LOCAL_ZONE,
-    mark: _Mark | None = None,
 ) -> int:
-    """Refresh the cleaned layer with one micro-batch of raw rows; returns rows appended."""
-    mark = mark or _Mark()
+    """Refresh the cleaned layer with one micro-batch of raw rows; returns rows appended.
+
+    The rows to append are saved in the folder `saved`-0, or the next number if
+    an earlier attempt broke off while writing it.
+    """
+    stored = silver.read(spark)
+    for attempt in count():
+        path = f"{saved}-{attempt}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            kept = missing_rows(spark.read.schema(SILVER_SCHEMA).parquet(path), stored)
+            kept, rows = materialize(spark, kept, "stream-refresh-batch")
+            return silver.append(kept) if rows else 0
+        if not path_exists(spark, path):
+            break
     today = local_today(parse_instant(now), zone)
-    plan = plan_refresh(spark, batch, silver.read(spark), today, zone, mark.get(spark, silver))
-    kept, rows = materialize(spark, plan.kept(), "stream-refresh-batch")
-    if rows == 0:
-        return 0
-    written = silver.append(kept)
-    mark.advance(kept)
-    return written
+    kept = plan_refresh(spark, batch, stored, today, zone, mark).kept().select(*SILVER_SCHEMA.fieldNames())
+    kept.write.parquet(path)
+    kept = spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return 0 if kept.isEmpty() else silver.append(kept)
 
 
 def start_refresh(
@@ -87,10 +106,10 @@ def start_refresh(
     current time for "today"; a fixed `now` replays a given day."""
     pin_utc(spark)
     stream = read_raw_stream(spark, source, max_files_per_trigger)
-    mark = _Mark()
+    mark = starting_mark(spark, silver, checkpoint)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        refresh_batch(batch.sparkSession, batch, silver, now, zone, mark)
+        refresh_batch(batch.sparkSession, batch, silver, now, mark, f"{checkpoint.rstrip('/')}-batches/{epoch_id}", zone)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

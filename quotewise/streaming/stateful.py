@@ -40,15 +40,19 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return out
 
 
-def stream_dedup(cleaned: DataFrame, delay_hours: float = 24.0) -> DataFrame:
+def stream_dedup(cleaned: DataFrame, delay_hours: float = 24.0, late_hours: float = 48.0) -> DataFrame:
     """Drop repeated quote keys across micro-batches, on the JVM.
 
     The watermark is on load time (taken as a local instant), not on event
     time, so stale quotes (old event times) are kept. A key's state lives until
     the watermark passes its first load plus the delay; a key returns only for
     a row loaded after that. Which of equal-key rows is kept is arbitrary.
+
+    Spark discards rows behind the watermark, so it trails the newest load by
+    `late_hours` more than the delay: rows loaded up to that much behind the log
+    are still checked and passed on.
     """
-    delay = f"{int(delay_hours * 3600)} seconds"
+    delay = f"{int((delay_hours + late_hours) * 3600)} seconds"
     watermarked = _watermarked(cleaned, delay)
     return watermarked.dropDuplicatesWithinWatermark(list(QUOTE_KEY)).select(*_COLUMNS)
 
@@ -72,6 +76,8 @@ def _watermarked(cleaned: DataFrame, delay: str) -> DataFrame:
 
 NO_EVENT = np.iinfo("int64").min
 DAY_MS = 86_400_000
+# A quote can still be polled ten days after its date.
+KEPT_DAYS = 12
 
 # Order in which a group's rows are judged.
 _ARRIVAL_ORDER = ["fecha_carga", "fechaActualizacion", "compra", "venta", "fuente"]
@@ -98,9 +104,9 @@ def _arrival_order(rows: pd.DataFrame) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
-def _day_expiry_ms(day) -> int:
-    """When a day's state may go: the watermark is a full day past the day's end."""
-    return int(pd.Timestamp(day).value // 1_000_000) + 2 * DAY_MS
+def _expiry_ms(loads: pd.Series) -> int:
+    """When a day's state may go: KEPT_DAYS after the last load of one of its quotes."""
+    return int((_micros(loads) // 1000).max()) + KEPT_DAYS * DAY_MS
 
 
 def _judge_day(events: list[int], buys: list[float], sells: list[float], entry: list) -> list[bool]:
@@ -135,12 +141,7 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     parts = list(batches)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     order = _arrival_order(rows) if len(rows) > 1 else np.zeros(len(rows), dtype="int64")
-    day = key[2]
-    if day is None or pd.isna(day):
-        expiry = int((_micros(rows["fecha_carga"]) // 1000).max()) + 2 * DAY_MS
-    else:
-        expiry = _day_expiry_ms(day)
-    entry[0] = max(entry[0], expiry)
+    entry[0] = max(entry[0], _expiry_ms(rows["fecha_carga"]))
     keep = np.array(
         _judge_day(
             _micros(rows["fechaActualizacion"])[order].tolist(),
@@ -164,8 +165,9 @@ def stream_changes_only(cleaned: DataFrame) -> DataFrame:
 
     Quotes are judged per (market, currency, local date), NULL matching NULL,
     one Python call and one state per such group. Rows with no event time
-    always pass. A day's state is dropped once the watermark on load time is a
-    day past the day's end.
+    always pass. A day's state is dropped once the watermark on load time is
+    KEPT_DAYS past the last load of one of its quotes, so a stale quote that is
+    polled day after day passes once.
     """
     watermarked = _watermarked(cleaned, "1 day")
     return watermarked.groupBy("tipo_dolar", "moneda", "fecha").applyInPandasWithState(

@@ -135,8 +135,8 @@ def test_stream_refresh_equals_batch_refresh_and_replays_nothing(spark, data_roo
     root = tempfile.mkdtemp(prefix="refresh-")
     silver = Layer(f"{root}/silver", SILVER_SCHEMA, ("fecha",), (f"{tables}/silver_quotes.parquet",))
     bronze = replay.read_bronze(spark, tables)
-    first = refresh.refresh_batch(spark, bronze, silver, replay.REPLAY_NOW)
-    again = refresh.refresh_batch(spark, bronze, silver, replay.REPLAY_NOW)
+    mark = refresh.starting_mark(spark, silver, f"{root}/ck")
+    first, again = (refresh.refresh_batch(spark, bronze, silver, replay.REPLAY_NOW, mark, f"{root}/batch") for _ in range(2))
     assert first == len(batch)
     assert again == 0
 
@@ -166,3 +166,48 @@ def test_stream_refresh_over_many_batches_appends_each_row_once(spark, data_root
     key = ["tipo_dolar", "moneda", "fechaActualizacion", "fecha_carga"]
     assert appended.groupBy(*key).count().where("count > 1").count() == 0
     assert appended.where(F.col("fecha_carga") <= F.lit(mark)).count() == 0
+
+
+def _log_in_files(spark, folder, files):
+    """Write made-up raw rows, given as (market, event time, load time), one file a list."""
+    for i, rows in enumerate(files):
+        full = [
+            dict(moneda="USD", casa=m, nombre=m, compra=1.0, venta=2.0, fuente="t", load_date=load.date(), fecha_carga=load, fechaActualizacion=event)
+            for m, event, load in rows
+        ]
+        table = pd.DataFrame(full)[BRONZE_SCHEMA.fieldNames()]
+        spark.createDataFrame(table, BRONZE_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/{i}")
+    return f"{folder}/in/*"
+
+
+def test_stream_refresh_keeps_cut_polls_and_late_loads(spark):
+    folder = tempfile.mkdtemp(prefix="refresh-cut-")
+    load, event = dt.datetime(2024, 3, 5, 12, 0), dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
+    files = [[("blue", event, load)], [("bolsa", event, load)], [("cripto", event, load - dt.timedelta(hours=40))]]
+    source = _log_in_files(spark, folder, files)
+    silver = Layer(f"{folder}/silver", SILVER_SCHEMA, ("fecha",))
+    for _ in range(2):
+        refresh.start_refresh(spark, source, silver, f"{folder}/ck", replay.REPLAY_NOW, max_files_per_trigger=1).awaitTermination()
+        assert sorted(r.tipo_dolar for r in silver.read(spark).collect()) == ["blue", "bolsa", "cripto"]
+
+
+def _stream_files(spark, operator, folder, source):
+    raw = refresh.read_raw_stream(spark, source, max_files_per_trigger=1)
+    jobs._run_to_file(operator(clean_without_dedup(raw)), f"{folder}/out", f"{folder}/ck")
+    return spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/out").collect()
+
+
+def test_stream_dedup_passes_on_late_loads(spark):
+    folder = tempfile.mkdtemp(prefix="dedup-late-")
+    load, event = dt.datetime(2024, 3, 5, 12, 0), dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
+    late = load - dt.timedelta(hours=41)
+    source = _log_in_files(spark, folder, [[("blue", event, load)], [("bolsa", event, load)], [("cripto", event, late)]])
+    found = _stream_files(spark, stateful.stream_dedup, folder, source)
+    assert sorted(r.tipo_dolar for r in found) == ["blue", "bolsa", "cripto"]
+
+
+def test_a_stale_quote_polled_for_days_passes_once(spark):
+    folder = tempfile.mkdtemp(prefix="changes-stale-")
+    event = dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
+    source = _log_in_files(spark, folder, [[("blue", event, dt.datetime(2024, 3, 2 + 2 * d, 12, 0))] for d in range(5)])
+    assert len(_stream_files(spark, stateful.stream_changes_only, folder, source)) == 1
