@@ -1,8 +1,10 @@
-"""Join helpers: NULL-safe key conditions and broadcasts behind a size check."""
+"""Join helpers: NULL-safe key conditions, written intermediates and broadcasts behind a size check."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,28 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_p
     return cond
 
 
+# Folders written inside the innermost `temporary_tables` block, if there is one.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that `materialize` wrote in it.
+
+    For jobs that have written their result by then; a lazy result that still
+    reads an intermediate must leave the block unused.
+    """
+    folders: list[str] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Write `df` to a fresh folder under the shared checkpoint folder and read it back.
 
@@ -31,6 +55,8 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFra
     during the write.
     """
     path = fresh_folder(spark, label)
+    if (folders := _temporary.get()) is not None:
+        folders.append(path)
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])

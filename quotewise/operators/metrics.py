@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotewise.config import BENCHMARK_MARKET, GOLD_SCHEMA, TREND_DOWN, TREND_FLAT, TREND_UP
 from quotewise.functions import last_by_key, round_cents, safe_ratio
-from quotewise.operators.series import DEFAULT_SLOT_SECONDS, series_scan
+from quotewise.operators.series import series_scan
 
 # Order of rows within one day of a market (the series order after the date).
 DAY_ORDER = ("hora", "moneda", "compra", "venta", "fuente")
@@ -80,16 +80,16 @@ def with_benchmark_close(quotes: DataFrame, benchmark: str = BENCHMARK_MARKET) -
 def gold_metrics(
     silver: DataFrame,
     benchmark: str = BENCHMARK_MARKET,
-    slot_seconds: int = DEFAULT_SLOT_SECONDS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One metrics row per cleaned row, repeats included.
 
-    Previous prices come from the chunked series scan; the day's benchmark
+    Previous prices come from the series scan in `ranges` ranges; the day's benchmark
     close is joined by broadcast. That table is one row per calendar date, so
     its size is bounded by the span of dates, not by the number of quotes.
     """
     base = silver.select(*SERIES_COLUMNS)
-    scanned = series_scan(base, "tipo_dolar", slot_seconds, previous=True)
+    scanned = series_scan(base, "tipo_dolar", previous=True, ranges=ranges)
     closes = daily_benchmark_close(base, benchmark).withColumnRenamed("fecha", "_close_fecha")
     joined = scanned.join(F.broadcast(closes), scanned["fecha"] == closes["_close_fecha"], "left")
 

@@ -96,3 +96,25 @@ def duplicate_keys(silver: DataFrame) -> DataFrame:
         "last_load",
         F.col("distinct_prices").cast("bigint"),
     )
+
+
+def revised_closes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Published daily closes whose sell price or benchmark gap differs between two metrics tables.
+
+    One row per market and date of the old table; dates new to a market are no revisions.
+    """
+
+    def closes(metrics: DataFrame, name: str) -> DataFrame:
+        rows = metrics.where(F.col("tipo_dolar").isNotNull() & F.col("fecha").isNotNull())
+        last = F.max_by(F.struct("venta", "brecha_oficial"), last_by_key(DAY_ORDER))
+        return rows.groupBy("tipo_dolar", "fecha").agg(last.alias(name))
+
+    both = closes(old, "old").join(closes(new, "new"), ["tipo_dolar", "fecha"])
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "tipo_dolar",
+        "fecha",
+        F.col("old.venta").alias("venta_old"),
+        F.col("new.venta").alias("venta_new"),
+        F.col("old.brecha_oficial").alias("brecha_old"),
+        F.col("new.brecha_oficial").alias("brecha_new"),
+    )

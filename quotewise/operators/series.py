@@ -3,163 +3,74 @@
 A market's series is all its rows in order `fecha, hora, moneda, compra,
 venta, fuente` (ascending, NULLs last). A plain `Window.partitionBy(market)`
 sorts a whole market's history in one task, and one market may hold a third
-of all rows. Instead the series is cut into order-preserving chunks:
-
-* a row with a time of day falls in the chunk (market, date, time slot of
-  `slot_seconds`);
-* a row without one falls in (market, date, currency, whole buy price); such
-  rows sort after every timed row of their date, in currency and price order.
-
-A small per-chunk summary (row count and last row, a partial aggregate) is
-written once to the shared folder and scanned to give each chunk its
-predecessor's last row and the number of rows before it: per market over its
-days, then per market-day over its chunks, so no window holds more than one
-market's dates or one day's chunks. That result is added to each chunk as a
-leading marker row, so a single window partitioned by chunk yields the
-previous row and the position of every row: one shuffle of the data, spread
-over all chunks, plus shuffles of the small summaries.
+of all rows. Instead the rows are range-partitioned once by market and series
+order and written with the number of their range, so a busy market spans many
+ranges and a range holds many quiet markets. Each range is then scanned on its
+own, and what a range has to know of earlier ones comes from a table with one
+row per market and range: the last row before it and the number of rows
+before it. That table grows with markets and ranges, not with quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewise.config import SERIES_ORDER
 from quotewise.functions import asc_nulls_last, last_by_key
-from quotewise.operators.joins import materialize
-
-# Columns that place a row in its chunk, in chunk order.
-CHUNK_COLUMNS = ("_c_fecha", "_c_slot", "_c_moneda", "_c_price")
-
-# Order of rows within a chunk (the series order after the date).
-WITHIN_CHUNK_ORDER = ("hora", "moneda", "compra", "venta", "fuente")
-
-DEFAULT_SLOT_SECONDS = 60
-
-
-def _seconds_of_day(hora: Column) -> Column:
-    """Seconds since midnight of HH:mm:ss.SSSSSS text."""
-    return (
-        F.substring(hora, 1, 2).try_cast("int") * 3600
-        + F.substring(hora, 4, 2).try_cast("int") * 60
-        + F.substring(hora, 7, 2).try_cast("int")
-    )
+from quotewise.operators.joins import checked_broadcast, materialize, null_safe_on
 
 
-def with_chunk(df: DataFrame, slot_seconds: int = DEFAULT_SLOT_SECONDS) -> DataFrame:
-    timed = F.col("hora").isNotNull()
-    return df.withColumns(
-        {
-            "_c_fecha": F.col("fecha"),
-            "_c_slot": F.when(timed, F.floor(_seconds_of_day(F.col("hora")) / F.lit(slot_seconds))),
-            "_c_moneda": F.when(~timed, F.col("moneda")),
-            "_c_price": F.when(~timed, F.floor(F.col("compra"))),
-        }
+def range_boundaries(ranged: DataFrame, market: str) -> DataFrame:
+    """Per market and range: the market's last prices and its number of rows in earlier ranges."""
+    parts = ranged.groupBy(market, "_range").agg(
+        F.max_by(F.struct("compra", "venta"), last_by_key(SERIES_ORDER)).alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-
-
-def chunk_summary(keyed: DataFrame, market: str = "tipo_dolar") -> DataFrame:
-    """Per chunk: row count, and the last row's buy and sell prices."""
-    return keyed.groupBy(market, *CHUNK_COLUMNS).agg(
-        F.max_by(F.struct("compra", "venta"), last_by_key(WITHIN_CHUNK_ORDER)).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
+    earlier = Window.partitionBy(market).orderBy("_range")
+    return parts.select(
+        F.col(market).alias(f"_b_{market}"),
+        F.col("_range").alias("_b__range"),
+        F.lag("_last").over(earlier).alias("_last_before"),
+        (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_rows_before"),
     )
 
 
-def _chunk_markers(summary: DataFrame, market: str) -> DataFrame:
-    """Per chunk: the previous chunk's last row and the number of rows before it.
-
-    Scanned in two levels, so that no window holds a whole market's history:
-    first each market's days in date order (one summary row per date the
-    market was quoted), then each market-day's chunks in chunk order (one row
-    per time slot, plus the untimed chunks). The day level reaches the chunks
-    the way chunk summaries reach rows: as a leading marker row of the day.
-    """
-    day, in_day_columns = CHUNK_COLUMNS[0], CHUNK_COLUMNS[1:]
-    days = summary.groupBy(market, day).agg(
-        F.sum("_n").alias("_day_n"),
-        F.max_by("_last", last_by_key(in_day_columns)).alias("_day_last"),
-    )
-    by_day = Window.partitionBy(market).orderBy(F.col(day).asc_nulls_last())
-    day_markers = days.select(
-        market,
-        day,
-        *[F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in in_day_columns],
-        F.lit(0).cast("bigint").alias("_n"),
-        F.lag("_day_last").over(by_day).alias("_last"),
-        F.lit(True).alias("_day_marker"),
-        F.coalesce(F.sum("_day_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("bigint")
-        .alias("_day_offset"),
-    )
-    chunks = summary.select(
-        market,
-        *CHUNK_COLUMNS,
-        "_n",
-        "_last",
-        F.lit(False).alias("_day_marker"),
-        F.lit(None).cast("bigint").alias("_day_offset"),
-    )
-    in_day = Window.partitionBy(market, day).orderBy(F.col("_day_marker").desc(), *asc_nulls_last(in_day_columns))
-    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = chunks.unionByName(day_markers).select(
-        market,
-        *CHUNK_COLUMNS,
-        "_day_marker",
-        F.lag("_last").over(in_day).alias("_prev"),
-        (
-            F.first("_day_offset", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-            + F.coalesce(F.sum("_n").over(before), F.lit(0))
-        )
-        .cast("bigint")
-        .alias("_offset"),
-    )
-    return scanned.where(~F.col("_day_marker")).drop("_day_marker")
-
-
 def series_scan(
     df: DataFrame,
     market: str = "tipo_dolar",
-    slot_seconds: int = DEFAULT_SLOT_SECONDS,
     previous: bool = True,
     position: bool = False,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add `_prev_compra`/`_prev_venta` (previous row of the series) and/or
     `_pos` (1-based position in the series) to every row of `df`.
 
     Rows that tie on the whole series order are interchangeable: they get
     consecutive positions, and as previous rows they carry equal prices.
+    `ranges` defaults to the session's number of shuffle partitions.
     """
-    keyed = with_chunk(df, slot_seconds).withColumn("_marker", F.lit(False))
-    # The summary feeds both scan levels, so it is written once to the shared
-    # folder rather than planned twice over the data.
-    summary, _ = materialize(df.sparkSession, chunk_summary(keyed, market), "series-summary")
-    markers = _chunk_markers(summary, market)
-    value_cols = [c for c in df.columns if c != market]
-    marker_rows = markers.select(
-        market,
-        *[
-            (F.col("_prev.compra") if c == "compra" else F.col("_prev.venta") if c == "venta" else F.lit(None))
-            .cast(df.schema[c].dataType)
-            .alias(c)
-            for c in value_cols
-        ],
-        *CHUNK_COLUMNS,
-        F.lit(True).alias("_marker"),
-        "_offset",
-    )
-    rows = keyed.withColumn("_offset", F.lit(None).cast("bigint"))
-    both = rows.unionByName(marker_rows)
-
-    w = Window.partitionBy(market, *CHUNK_COLUMNS).orderBy(
-        F.col("_marker").desc(), *asc_nulls_last(WITHIN_CHUNK_ORDER)
-    )
+    spark = df.sparkSession
+    order = asc_nulls_last(SERIES_ORDER)
+    by = [F.col(market).asc_nulls_last(), *order]
+    ranged = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    # Written, because a range's number is only fixed once its rows are.
+    ranged, _ = materialize(spark, ranged.withColumn("_range", F.spark_partition_id()), "series-ranges")
+    boundaries, rows = materialize(spark, range_boundaries(ranged, market), "series-boundaries")
+    boundaries, _ = checked_broadcast(boundaries, rows)
+
+    in_range = Window.partitionBy(market, "_range").orderBy(*order)
     added = {}
     if previous:
-        added["_prev_compra"] = F.lag("compra").over(w)
-        added["_prev_venta"] = F.lag("venta").over(w)
+        added["_prev"] = F.lag(F.struct("compra", "venta")).over(in_range)
+    if position:
+        added["_pos"] = F.row_number().over(in_range)
+    scanned = ranged.withColumns(added)
+    scanned = scanned.join(boundaries, null_safe_on(scanned, boundaries, (market, "_range"), "_b_"))
+    out = list(df.columns)
+    if previous:
+        before = F.coalesce("_prev", "_last_before")
+        out += [before["compra"].alias("_prev_compra"), before["venta"].alias("_prev_venta")]
     if position:
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added["_pos"] = F.first("_offset", ignorenulls=True).over(running) + F.row_number().over(w) - F.lit(1)
-    out = both.withColumns(added).where(~F.col("_marker"))
-    return out.drop(*CHUNK_COLUMNS, "_marker", "_offset")
+        out.append((F.col("_pos") + F.col("_rows_before")).alias("_pos"))
+    return scanned.select(*out)

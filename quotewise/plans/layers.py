@@ -25,9 +25,9 @@ from quotewise.operators.incremental import (
     suppress_unchanged,
     suppressed_rows,
 )
-from quotewise.operators.joins import checked_broadcast, materialize
+from quotewise.operators.joins import checked_broadcast, materialize, temporary_tables
+from quotewise.operators.market_days import metrics_of_days, outside_days, touched_market_days
 from quotewise.operators.metrics import gold_metrics
-from quotewise.operators.series import DEFAULT_SLOT_SECONDS
 from quotewise.session import pin_utc
 from quotewise.sources.responses import accepted, judge_responses, quotes_of, refused
 from quotewise.sources.catalog import register_store
@@ -92,17 +92,27 @@ def bronze_load(
     """Create the day-partitioned raw log if absent, quarantine refused responses,
     and append one stamped row per quote of every accepted response.
 
-    Both writes read one judged frame, kept (memory, then local disk) for the
-    two of them, so each body is deduplicated and parsed once; a lost cached
+    Responses that an earlier load into this store handled are passed over, so a
+    scheduled run can be given the whole landing table. Their ids are recorded
+    last: a load that breaks off is repeated, never skipped, and the cleaning
+    drops the copies.
+
+    All writes read one judged frame, kept (memory, then local disk) for the
+    three of them, so each body is deduplicated and parsed once; a lost cached
     partition is recomputed from the landed responses.
     """
     pin_utc(spark)
     now = parse_instant(now)
     store.bronze.ensure(spark)
+    handled = store.handled.read(spark)
+    if handled is not None:
+        responses = responses.join(handled, "response_id", "left_anti")
     judged = judge_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = quarantine_judged(judged, store.quarantine_path)
         loaded = store.bronze.append(stamped_rows_of(judged, now, source, zone))
+        if loaded or rejected:
+            store.handled.append(judged)
     finally:
         judged.unpersist()
     return BronzeLoad(loaded, rejected)
@@ -183,39 +193,59 @@ def silver_refresh(
     With no cleaned layer yet this is the bootstrap. Returns the rows appended;
     nothing is written when no row is kept.
     """
+    with temporary_tables(spark):
+        return append_refreshed(spark, store, now, zone)[1]
+
+
+def append_refreshed(
+    spark: SparkSession, store: QuoteStore, now: str | dt.datetime | None = None, zone: str = LOCAL_ZONE
+) -> tuple[DataFrame, int]:
+    """The refresh itself; returns the rows appended, as a written table, and their number."""
     today = local_today(parse_instant(now), zone)
     plan = plan_refresh(spark, store.bronze.read_or_empty(spark), store.silver.read(spark), today, zone)
-    batch, rows = materialize(spark, plan.kept(), "silver-batch")
-    if rows == 0:
-        return 0
-    return store.silver.append(batch)
+    batch, rows = materialize(spark, plan.kept().select(*SILVER_SCHEMA.fieldNames()), "silver-batch")
+    if rows:
+        store.silver.append(batch)
+    return batch, rows
 
 
 def merge_into_silver(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_ZONE) -> int:
     """Idempotent load: insert cleaned raw quotes whose key the cleaned layer lacks."""
     pin_utc(spark)
     cleaned = clean_quotes(store.bronze.read_or_empty(spark), zone)
-    batch, rows = materialize(spark, merge_new_quotes(cleaned, store.silver.read(spark)), "merge-batch")
-    if rows == 0:
-        return 0
-    return store.silver.append(batch)
+    with temporary_tables(spark):
+        batch, rows = materialize(spark, merge_new_quotes(cleaned, store.silver.read(spark)), "merge-batch")
+        return store.silver.append(batch) if rows else 0
 
 
 def gold_rebuild(
     spark: SparkSession,
     store: QuoteStore,
     benchmark: str = BENCHMARK_MARKET,
-    slot_seconds: int = DEFAULT_SLOT_SECONDS,
 ) -> int:
     """Replace the metrics layer with metrics of the whole cleaned layer.
 
-    An absent cleaned layer gives an empty metrics table. Returns rows written.
+    An absent cleaned layer gives an empty metrics table. The old metrics stay
+    readable until the new ones are complete. Returns rows written.
     """
     pin_utc(spark)
-    silver = store.silver.read(spark)
-    if silver is None:
-        silver = spark.createDataFrame([], SILVER_SCHEMA)
-    return store.gold.overwrite(gold_metrics(silver, benchmark, slot_seconds))
+    with temporary_tables(spark):
+        return store.gold.replace(gold_metrics(store.silver.read_or_empty(spark), benchmark))
+
+
+def gold_update(spark: SparkSession, store: QuoteStore, appended: DataFrame, benchmark: str = BENCHMARK_MARKET) -> int:
+    """Bring the metrics up to date with the cleaned rows `appended` since they were built.
+
+    Only the market-days that those rows touch are computed again; the other
+    stored metrics are copied as they are. Returns the rows computed.
+    """
+    pin_utc(spark)
+    with temporary_tables(spark):
+        days = touched_market_days(spark, store.silver.read_or_empty(spark), appended, benchmark)
+        fresh, rows = materialize(spark, metrics_of_days(store.silver.read_or_empty(spark), days, benchmark), "fresh-metrics")
+        untouched = outside_days(store.gold.read_or_empty(spark), days)
+        store.gold.replace(untouched.unionByName(fresh))
+    return rows
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotewise.config import BRONZE_SCHEMA, DEFAULT_SOURCE, RESPONSE_SCHEMA, SILVER_SCHEMA
 from quotewise.functions.clock import local_today, parse_instant
-from quotewise.operators import cleaning, incremental, metrics, reports, series
+from quotewise.operators import cleaning, incremental, intraday, market_days, metrics, reports, series
 from quotewise.plans import layers
 from quotewise.session import fresh_folder, pin_utc
 from quotewise.sources import responses as resp
@@ -275,9 +275,51 @@ def gap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.gap_history(read_silver(spark, tables_dir))
 
 
+def intraday_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quote's gap to the official rate in force at that moment, weekends included."""
+    return intraday.intraday_gap(read_silver(spark, tables_dir))
+
+
+def gold_incremental(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW) -> DataFrame:
+    """Refresh the cleaned layer and update only the metrics of the market-days it
+    touches; returns the updated metrics rows, read from the metrics layer."""
+    store = _store(spark, tables_dir, "gold-incremental")
+    layers.gold_rebuild(spark, store)
+    appended, _ = layers.append_refreshed(spark, store, now)
+    layers.gold_update(spark, store, appended)
+    days = market_days.touched_market_days(spark, store.silver.read_or_empty(spark), appended)
+    return market_days.inside_days(store.gold.read_or_empty(spark), days)
+
+
+def metrics_revisions(spark: SparkSession, tables_dir: str, now: str | dt.datetime = REPLAY_NOW) -> DataFrame:
+    """Refresh the cleaned layer, replace the metrics, and return the published
+    daily closes and official gaps that late quotes revised."""
+    store = _store(spark, tables_dir, "metrics-revisions")
+    layers.gold_rebuild(spark, store)
+    old = store.gold.read_or_empty(spark)
+    layers.silver_refresh(spark, store, now)
+    layers.gold_rebuild(spark, store)
+    return reports.revised_closes(old, store.gold.read_or_empty(spark))
+
+
 # The full run.
 
 
+# Clocks of three scheduled runs; the last one finds every landed response.
+SCHEDULE = ("2024-03-13T15:00:00Z", "2024-03-31T15:00:00Z", "2024-04-01T00:00:00Z")
+
+
+def scheduled_runs(spark: SparkSession, tables_dir: str, schedule: tuple[str, ...] = SCHEDULE) -> DataFrame:
+    """Full runs on a schedule, from an empty store: each loads the responses landed
+    since the run before. Returns the metrics after the last run."""
+    store = _store(spark, tables_dir, "scheduled-runs", bronze=False, silver=False)
+    landed = read_responses(spark, tables_dir)
+    for now in schedule[:-1]:
+        layers.run_all_layers(spark, store, landed.where(F.col("received_at") <= F.lit(parse_instant(now))), now)
+    layers.run_all_layers(spark, store, landed, schedule[-1])
+    return store.gold.read_or_empty(spark)
+
+
 def _full_run(spark: SparkSession, tables_dir: str, now: str | dt.datetime) -> tuple[QuoteStore, layers.RunCounts]:
     store = _store(spark, tables_dir, "full-run")
     counts = layers.run_all_layers(spark, store, read_responses(spark, tables_dir), now)

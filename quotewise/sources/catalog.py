@@ -18,12 +18,18 @@ def _columns_ddl(layer: Layer) -> str:
 
 
 def register_layer(spark: SparkSession, database: str, name: str, layer: Layer) -> str:
-    """Create (if absent) a Parquet table over the layer's folder; returns its name."""
+    """Create (if absent) a Parquet table over the layer's folder; returns its name.
+
+    The table of a versioned layer is pointed to the version that is newest now.
+    """
     table = f"{database}.{name}"
+    path = layer.current_path(spark) or layer.path
     partitioned = f" PARTITIONED BY ({', '.join(layer.partition_by)})" if layer.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_columns_ddl(layer)}) USING parquet{partitioned} LOCATION '{layer.path}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({_columns_ddl(layer)}) USING parquet{partitioned} LOCATION '{path}'"
     )
+    if layer.versioned:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     if layer.partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")

@@ -1,6 +1,6 @@
 """The quote layers as Parquet tables.
 
-A layer is a folder the jobs write (append or overwrite) plus, optionally,
+A layer is a folder the jobs append to or whose rows they replace plus, optionally,
 read-only Parquet paths holding earlier rows of the same layer, such as a
 snapshot delivered by another system. Reading a layer unions them all in the
 layer's column order. Writes report the number of rows written through an
@@ -9,6 +9,7 @@ layer's column order. Writes report the number of rows written through an
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -54,17 +55,35 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layer:
-    """One table: the folder written by jobs plus read-only history paths."""
+    """One table: the folder written by jobs plus read-only history paths.
+
+    A `versioned` layer is only ever replaced as a whole. Each replacement is a
+    new folder inside the layer's, and readers take the newest complete one, so
+    the old rows stay readable until the new ones are all written, and after a
+    failure. Earlier versions are left for the owner of the storage to remove.
+    """
 
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     history: tuple[str, ...] = field(default=())
     cluster_by: tuple[str, ...] = ()
+    versioned: bool = False
+
+    def current_path(self, spark: SparkSession) -> str | None:
+        """The folder that holds the layer's rows now; None before a versioned layer's first."""
+        if not self.versioned:
+            return self.path
+        if not path_exists(spark, self.path):
+            return None
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        names = sorted((f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()), reverse=True)
+        return next((p for n in names if path_exists(spark, f"{(p := f'{self.path}/{n}')}/_SUCCESS")), None)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All rows of the layer, or None when neither the folder nor any history exists."""
-        parts = [read_parquet_if_exists(spark, p, self.schema) for p in (*self.history, self.path)]
+        parts = [read_parquet_if_exists(spark, p, self.schema) for p in (*self.history, self.current_path(spark)) if p]
         parts = [p for p in parts if p is not None]
         if not parts:
             return None
@@ -94,7 +113,7 @@ class Layer:
         """Range-partition a write on the partition columns then `cluster_by`, if set.
 
         Each task then holds a contiguous range, so a folder gets few files and
-        its row groups are sorted by market (min/max statistics prune reads);
+        their min/max statistics prune reads of one day or market;
         the trailing fine-grained columns let a busy (day, market) span several
         tasks instead of one.
         """
@@ -107,9 +126,9 @@ class Layer:
         """Append rows, partitioned as the layer is; returns the number of rows written."""
         return _write(self._clustered(df), self.path, "append", self.partition_by)
 
-    def overwrite(self, df: DataFrame) -> int:
-        """Replace the layer's folder with these rows; returns the number of rows written."""
-        return _write(self._clustered(df), self.path, "overwrite", self.partition_by)
+    def replace(self, df: DataFrame) -> int:
+        """Make these rows the versioned layer's new version; returns the number of rows written."""
+        return _write(self._clustered(df), f"{self.path}/{time.time_ns():020d}", "errorifexists", self.partition_by)
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
@@ -122,6 +141,8 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) ->
     return int(obs.get["rows"])
 
 
+HANDLED_SCHEMA = T.StructType([T.StructField("response_id", T.LongType())])
+
 # Order of cleaned rows within a date folder: by market, currency and event time.
 SILVER_CLUSTER = ("tipo_dolar", "moneda", "fechaActualizacion")
 
@@ -151,7 +172,12 @@ class QuoteStore:
 
     @property
     def gold(self) -> Layer:
-        return Layer(f"{self.root}/gold_quotes", GOLD_SCHEMA)
+        return Layer(f"{self.root}/gold_quotes", GOLD_SCHEMA, cluster_by=("fecha", "tipo_dolar", "hora"), versioned=True)
+
+    @property
+    def handled(self) -> Layer:
+        """Ids of the landed responses that earlier raw loads loaded or refused."""
+        return Layer(f"{self.root}/handled_responses", HANDLED_SCHEMA)
 
     @property
     def quarantine_path(self) -> str:

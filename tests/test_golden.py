@@ -63,10 +63,10 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 60, 86400])
-def test_golden_metrics(spark, slot_seconds):
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_golden_metrics(spark, ranges):
     silver = clean_quotes(_bronze(spark))
-    rows = gold_metrics(silver, slot_seconds=slot_seconds).collect()
+    rows = gold_metrics(silver, ranges=ranges).collect()
     assert len(rows) == 6
     got = {(r.tipo_dolar, r.compra): r for r in rows}
     assert set(got) == set(EXPECTED)

@@ -4,8 +4,11 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from quotewise.operators import incremental, metrics, reports
 from quotewise.operators.cleaning import clean_quotes
+from quotewise.operators.series import range_boundaries
 from quotewise.plans import replay
 
 
@@ -53,9 +56,17 @@ def test_reports_prune_columns(spark, data_root):
 
 
 def test_series_window_is_not_keyed_by_market_alone(spark, data_root):
-    """The rows are shuffled by market and chunk (date, time slot); only the
-    small per-chunk summary is shuffled by market alone."""
+    """The rows are shuffled by market and range; only the boundaries between
+    ranges are shuffled by market alone."""
     silver = replay.read_silver(spark, f"{data_root}/sf0.001")
     plan = _plan(metrics.gold_metrics(silver))
     shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
-    assert any("_c_fecha" in keys and "_c_slot" in keys for keys in shuffles)
+    assert any("tipo_dolar" in keys and "_range" in keys for keys in shuffles)
+    assert not any("tipo_dolar" in keys and "_range" not in keys for keys in shuffles)
+
+
+def test_series_boundaries_grow_with_markets_and_ranges(spark, data_root):
+    silver = replay.read_silver(spark, f"{data_root}/sf0.01")
+    ranged = silver.repartitionByRange(8, "tipo_dolar", "fecha", "hora").withColumn("_range", F.spark_partition_id())
+    markets = silver.select("tipo_dolar").distinct().count()
+    assert range_boundaries(ranged, "tipo_dolar").count() <= markets + 8

@@ -1,4 +1,4 @@
-"""The chunked series scan equals one window over each whole market series."""
+"""The series scan in ranges equals one window over each whole market series."""
 
 import datetime as dt
 
@@ -43,11 +43,11 @@ def _multiset(df):
 
 
 @settings(max_examples=25, deadline=None)
-@given(data=rows, slot=st.sampled_from([1, 60, 86400]))
-def test_scan_equals_single_window(spark, data, slot):
+@given(data=rows, ranges=st.sampled_from([1, 3, 20]))
+def test_scan_equals_single_window(spark, data, ranges):
     df = spark.createDataFrame(data, SCHEMA)
     cols = df.columns
-    scanned = series_scan(df, slot_seconds=slot, previous=True, position=True)
+    scanned = series_scan(df, ranges=ranges, previous=True, position=True)
     expected = _by_window(df)
     assert _multiset(scanned.select(*cols, "_pos")) == _multiset(expected.select(*cols, "_pos"))
     # Tied rows are interchangeable, so compare each row with its previous prices as a multiset.
