@@ -8,7 +8,7 @@ to every executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,25 +23,40 @@ from quotewise.operators.joins import materialize
 ORDER = 4
 HASHES = 8_388_593
 MIN_DOCUMENTS = 2
-# Lower case, digits as one symbol, white space as one symbol.
-FOLD = bytes(
-    ord(" ") if c in b"\t\n\r\x0b\x0c" else ord("0") if chr(c).isdigit() and c < 128 else c + 32 if 65 <= c <= 90 else c
-    for c in range(256)
-)
+# Digits as one symbol, white space as one symbol. Case stays: shouted text is unlike other text.
+FOLD = bytes(ord(" ") if c in b"\t\n\r\x0b\x0c" else ord("0") if c in b"0123456789" else c for c in range(256))
+
+
+def folded(text: str) -> bytes:
+    """A text's bytes as the model sees them."""
+    return text.encode("utf-8", "replace").translate(FOLD)
 
 
 def ngrams(text: str) -> np.ndarray:
     """Each n-gram of a text's bytes as one integer, the first byte highest; the text starts after spaces."""
-    codes = np.frombuffer(b" " * (ORDER - 1) + text.encode("utf-8", "replace").translate(FOLD), dtype=np.uint8).astype(np.int64)
+    codes = np.frombuffer(b" " * (ORDER - 1) + folded(text), dtype=np.uint8).astype(np.int64)
     packed = codes[: len(codes) - ORDER + 1]
     for k in range(1, ORDER):
         packed = packed << 8 | codes[k : len(codes) - ORDER + 1 + k]
     return packed
 
 
-def count_ngrams(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """`language` (a small integer), `gram` and `count` over all of `docs` (language, text).
+def distinct_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str]]:
+    """Each language and text once; NULL is an empty text."""
+    seen: set[int] = set()
+    for batch in batches:
+        for language, text in zip(batch["language"], batch["text"].fillna(""), strict=True):
+            if (key := hash((language, text))) not in seen:
+                seen.add(key)
+                yield language, text
+
+
+def count_ngrams(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, counted: Callable[[int, str], bool] = lambda language, text: True
+) -> DataFrame:
+    """`language` (a small integer), `gram` and `count` over all of `docs` (language, text) that `counted` accepts.
 
+    A text counts once in each task, so that copies do not outweigh the other texts.
     N-grams of fewer than `min_documents` documents are left out: a model that
     knew them would find the one strange document that has them quite likely.
     """
@@ -55,9 +70,9 @@ def count_ngrams(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, rows = [np.empty((3, 0), np.int64)], 0
-        for batch in batches:
-            for language, text in zip(batch["language"], batch["text"], strict=True):
-                grams, times = np.unique(ngrams(text or ""), return_counts=True)
+        for language, text in distinct_texts(batches):
+            if counted(language, text):
+                grams, times = np.unique(ngrams(text), return_counts=True)
                 parts.append(np.stack([grams | language << 8 * ORDER, times, np.ones_like(times)]))
                 rows += len(grams)
                 if rows > 1_000_000:
@@ -69,8 +84,8 @@ def count_ngrams(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
             yield pd.DataFrame({"language": key >> 8 * ORDER, "gram": gram, "count": number, "documents": documents})
 
     schema = "language long, gram long, count long, documents long"
-    counted = in_small_batches(docs).select("language", "text").mapInPandas(count, schema).groupBy("language", "gram")
-    common = counted.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    partial = in_small_batches(docs).select("language", "text").mapInPandas(count, schema).groupBy("language", "gram")
+    common = partial.agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     return common.where(F.col("documents") >= min_documents).drop("documents")
 
 

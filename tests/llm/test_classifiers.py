@@ -44,14 +44,17 @@ def test_measures_of_odd_rows(spark, odd_docs, no_docs):
     assert quality.passing_documents(spark, no_docs).count() == 0
 
 
-def test_perplexity_rejects_another_language(spark, data_root):
-    """A made-up document of random letters stands out; nearly all others stay."""
+def test_perplexity_rejects_another_language_and_junk(spark, data_root):
+    """Made-up documents of random letters and of shouted words stand out, and so do symbol runs; nearly all others stay."""
     docs = documents(spark, data_root).where("lang = 'en'").select("doc_id", "text", "lang")
     letters = np.random.default_rng(0).choice(list("qwxzjkvb "), 3000)
-    noise = spark.createDataFrame([(-1, "".join(letters), "en")], docs.schema)
+    rows = [r for r in docs.collect() if not (m := slow_measures(r.text))[0] < 50 and 2 * m[4] <= m[0]]
+    junk = {r.doc_id for r in rows if slow_measures(r.text)[2] > 0.05 * len(r.text)}
+    fine = [r for r in rows if r.doc_id not in junk]
+    shouted = [(-2 - n, " ".join(w + "!!" for w in r.text.upper().split()), "en") for n, r in enumerate(fine[:20])]
+    noise = spark.createDataFrame([(-1, "".join(letters), "en"), *shouted], docs.schema)
     kept = {r.doc_id for r in quality.passing_documents(spark, docs.union(noise)).collect()}
-    fine = {r.doc_id for r in docs.collect() if not (m := slow_measures(r.text))[0] < 50 and 2 * m[4] <= m[0]}
-    assert -1 not in kept and kept <= fine and len(kept) > 0.98 * len(fine)
+    assert len(junk) > 30 and kept <= {r.doc_id for r in fine} and len(kept) > 0.98 * len(fine)
 
 
 def test_smoothed_probabilities_sum_to_one(spark):
