@@ -5,7 +5,7 @@ The others are scored with a language model of the corpus itself. It is counted
 over every document whose mix of bytes is usual in its language, so that it does
 not learn symbol runs, shouting and other junk as likely text. Each language has
 a lower and an upper limit of log perplexity, set around the quartiles of its
-documents. Text above the band is unlike the language, text below it is
+distinct texts. Text above the band is unlike the language, text below it is
 repetitive or boilerplate.
 """
 
@@ -27,8 +27,11 @@ MAX_REPEATED_PERCENT = 50
 # Width of the band beyond the quartiles, in distances between them. Of documents with quality labels, 98% of
 # the good ones lie within 5 and all junk lies beyond 20.
 BAND_WIDTH = 8.0
-# The same for the mean cost of a byte, outside which a document is not counted for the model.
+# Least distance of the band's limits from the quartiles, for languages whose texts are nearly alike.
+LEAST_MARGIN = 0.2
+# The same two for the mean cost of a byte, outside which a document is not counted for the model.
 USUAL_WIDTH = 1.5
+LEAST_USUAL_MARGIN = 0.02
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\r\x0b\x0c"
 # Languages with a model of their own, the most frequent; the others share one.
@@ -82,15 +85,16 @@ def language_numbers(docs: DataFrame) -> Column:
     return F.coalesce(*numbers, F.lit(0)).cast("long")
 
 
-def limits(values: DataFrame, width: float) -> DataFrame:
+def limits(values: DataFrame, width: float, least: float) -> DataFrame:
     """`of` (a language), `low` and `high`: the quartiles of `value`, widened by `width` times their distance.
 
-    `values` has `language` and `value`.
+    `values` has `language`, `text_hash` and `value`. Copies of a text count
+    once, and the limits are at least `least` beyond the quartiles.
     """
-    texts = values.where("value is not null")
+    texts = values.where("value is not null").groupBy("language", "text_hash").agg(F.first("value").alias("value"))
     quartiles = F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
     low, high = F.col("q")[0], F.col("q")[1]
-    margin = width * (high - low) + 1e-6
+    margin = F.greatest(width * (high - low), F.lit(least))
     found = texts.groupBy(F.col("language").alias("of")).agg(quartiles.alias("q"))
     return found.select("of", (low - margin).alias("low"), (high + margin).alias("high"))
 
@@ -127,8 +131,8 @@ def usual_documents(docs: DataFrame) -> Callable[[int, str], bool]:
         return pd.Series([byte_cost(t or "", costs[n]) for t, n in zip(texts, languages, strict=True)], dtype=float)
 
     value = F.pandas_udf(cost, "double")("text", "language")
-    values = docs.select("language", value.alias("value"))
-    usual = {r["of"]: (r["low"], r["high"]) for r in limits(values, USUAL_WIDTH).collect()}
+    values = docs.select("language", F.xxhash64("text").alias("text_hash"), value.alias("value"))
+    usual = {r["of"]: (r["low"], r["high"]) for r in limits(values, USUAL_WIDTH, LEAST_USUAL_MARGIN).collect()}
 
     def is_usual(language: int, text: str) -> bool:
         value = byte_cost(text, costs[language])
@@ -138,8 +142,8 @@ def usual_documents(docs: DataFrame) -> Callable[[int, str], bool]:
 
 
 def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add `language`, its number, and the struct `measures` (MEASURES) by models of the corpus itself."""
-    numbered = docs.withColumn("language", language_numbers(docs))
+    """Add `language`, its number, `text_hash` and the struct `measures` (MEASURES) by models of the corpus itself."""
+    numbered = docs.withColumn("language", language_numbers(docs)).withColumn("text_hash", F.xxhash64("text"))
     counts, _ = materialize(spark, count_ngrams(numbered, counted=usual_documents(numbered)), "ngram-counts")
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
@@ -168,9 +172,9 @@ def judge(measured: DataFrame, over: DataFrame) -> DataFrame:
     `limits`).
     """
     value = F.col("measures.log_perplexity")
-    passed = over.where(~base_failed()).select("language", value.alias("value"))
+    passed = over.where(~base_failed()).select("language", "text_hash", value.alias("value"))
     joined = measured.join(  # a row a language
-        F.broadcast(limits(passed, BAND_WIDTH)), F.col("language") == F.col("of"), "left"
+        F.broadcast(limits(passed, BAND_WIDTH, LEAST_MARGIN)), F.col("language") == F.col("of"), "left"
     )
     failed, inside = base_failed(), F.coalesce(value.between(F.col("low"), F.col("high")), F.lit(False))
     return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("of", "low", "high")
@@ -183,7 +187,7 @@ def passing_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeated rows are judged alike; an empty table gives an empty result.
     """
     whole = docs.select("text", "lang", F.struct(*docs.columns).alias("document"))
-    measured = with_measures(spark, whole).where(~base_failed()).select("document", "language", "measures")
+    measured = with_measures(spark, whole).where(~base_failed()).select("document", "language", "text_hash", "measures")
     measured, _ = materialize(spark, measured, "measured-documents")  # the bands and the verdict both read it
     return judge(measured, measured).where("kept").select("document.*")
 
@@ -191,5 +195,5 @@ def passing_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict for every document of the corpus."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
-    measured, _ = materialize(spark, with_measures(spark, docs).select("doc_id", "language", "measures"), "measures")
+    measured, _ = materialize(spark, with_measures(spark, docs).select("doc_id", "language", "text_hash", "measures"), "measures")
     return judge(measured, measured).select("doc_id", "measures.*", "base_failed", "kept")

@@ -57,6 +57,15 @@ def test_perplexity_rejects_another_language_and_junk(spark, data_root):
     assert len(junk) > 30 and kept <= {r.doc_id for r in fine} and len(kept) > 0.98 * len(fine)
 
 
+def test_copies_do_not_narrow_the_band(spark, data_root):
+    docs = documents(spark, data_root).where("lang = 'fr'").select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 1").select("doc_id"), "doc_id")
+    copies = good.orderBy("doc_id").limit(1).crossJoin(spark.range(600)).select(F.lit(-1).alias("doc_id"), "text", "lang")
+    kept = quality.passing_documents(spark, docs.union(copies))
+    assert kept.where("doc_id = -1").count() == 600
+    assert kept.join(good.select("doc_id"), "doc_id").count() > 0.9 * good.count()
+
+
 def test_smoothed_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(1, "abracadabra " * 5 + "banana band")], "language long, text string")
     model = ngram_model.fit_ngram_model(spark, ngram_model.count_ngrams(docs, min_documents=1))
