@@ -1,9 +1,10 @@
 """Byte n-gram language models with modified Kneser-Ney smoothing, counted and smoothed by Spark.
 
-One model holds all languages. Each order's n-grams are kept as a sorted array
-of hashes with their probabilities, looked up by binary search. A hash is a
-remainder by a prime, so an array never exceeds HASHES entries and can be sent
-to every executor.
+Each order's n-grams are kept as a sorted array of exact keys with their
+probabilities, looked up by binary search, so an n-gram that was not counted is
+never taken for another. The arrays grow with the counted n-grams. A model holds
+a range of languages, as many as MODEL_GRAMS allows, and only the tasks that
+score these languages need it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from quotewise.llm.batches import in_small_batches
 from quotewise.operators.joins import materialize
 
 ORDER = 4
-HASHES = 8_388_593
+# Distinct n-grams up to which languages share a model (12 bytes each); a larger language has its own.
+MODEL_GRAMS = 16_000_000
 MIN_DOCUMENTS = 2
 # Digits as one symbol, white space as one symbol. Case stays: shouted text is unlike other text.
 FOLD = bytes(ord(" ") if c in b"\t\n\r\x0b\x0c" else ord("0") if c in b"0123456789" else c for c in range(256))
@@ -127,12 +129,12 @@ def smooth(grams: DataFrame, lower: DataFrame | None) -> DataFrame:
     )
 
 
-def hashed(table: DataFrame, gram: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """A sorted array of hashes of (language, n-gram), and the logarithm of `value` for each."""
-    key = F.shiftleft("language", 8 * ORDER).bitwiseOR(F.col(gram)) % HASHES
-    rows = table.groupBy(key.cast("int").alias("hash")).agg(F.max(value).cast("float").alias("value")).toPandas()
-    rows = rows.sort_values("hash")
-    return rows["hash"].to_numpy(np.int32), np.log(rows["value"].to_numpy(np.float32))
+def sorted_logs(table: DataFrame, gram: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of (language, n-gram), and the logarithm of `value` for each."""
+    key = F.shiftleft("language", 8 * ORDER).bitwiseOR(F.col(gram))
+    rows = table.groupBy(key.alias("key")).agg(F.max(value).cast("float").alias("value")).toPandas()
+    rows = rows.sort_values("key")
+    return rows["key"].to_numpy(np.int64), np.log(rows["value"].to_numpy(np.float32))
 
 
 @dataclass
@@ -159,7 +161,7 @@ class NgramModel:
         keys, values = table
         if not len(keys):
             return np.zeros(len(packed)), np.zeros(len(packed), dtype=bool)
-        key = ((packed | language << 8 * ORDER) % HASHES).astype(np.int32)
+        key = packed | language << 8 * ORDER
         at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
         return values[at].astype(float), keys[at] == key
 
@@ -169,6 +171,17 @@ class NgramModel:
         return float(-(self.log_probability(language, packed) @ times) / times.sum()) if len(times) else 0.0
 
 
+def language_ranges(counts: DataFrame) -> list[tuple[int, int]]:
+    """First and last numbers of the languages that share a model; together the ranges hold every number."""
+    ranges, first, held = [], 0, 0
+    for language, grams in counts.groupBy("language").count().orderBy("language").collect():
+        if held and held + grams > MODEL_GRAMS:
+            ranges.append((first, language - 1))
+            first, held = language, 0
+        held += grams
+    return [*ranges, (first, (1 << 31) - 1)]
+
+
 def fit_ngram_model(spark: SparkSession, counts: DataFrame) -> NgramModel:
     """The smoothed model of `counts` (language, gram, count).
 
@@ -183,7 +196,7 @@ def fit_ngram_model(spark: SparkSession, counts: DataFrame) -> NgramModel:
     for k, table in enumerate(orders):
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))
         level, _ = materialize(spark, smooth(table.withColumn("suffix", suffix), lower), "ngram-probabilities")
-        grams.append(hashed(level, "gram", "p"))
-        contexts.append(hashed(level, "context", "rest"))
+        grams.append(sorted_logs(level, "gram", "p"))
+        contexts.append(sorted_logs(level, "context", "rest"))
         lower = level.select("language", F.col("gram").alias("suffix"), F.col("p").alias("lower_p"))
     return NgramModel(grams, contexts)

@@ -12,6 +12,7 @@ repetitive or boilerplate.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm.batches import in_small_batches
-from quotewise.llm.ngram_model import NgramModel, count_ngrams, distinct_texts, fit_ngram_model, folded
+from quotewise.llm.ngram_model import NgramModel, count_ngrams, distinct_texts, fit_ngram_model, folded, language_ranges
 from quotewise.operators.joins import materialize
 
 MIN_WORDS = 50
@@ -147,16 +148,21 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
     counts, _ = materialize(spark, count_ngrams(numbered, counted=usual_documents(numbered)), "ngram-counts")
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
-    model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts))
+    def scored(first: int, last: int) -> DataFrame:
+        """The documents of a range of languages, with measures by its model."""
+        inside = F.col("language").between(first, last)
+        model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts.where(inside)))
 
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, languages in batches:
-            rows = [measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)]
-            yield pd.DataFrame(rows, columns=names)
+        def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+            for texts, languages in batches:
+                rows = [measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)]
+                yield pd.DataFrame(rows, columns=names)
 
-    # A function of unknown outcome is not repeated where a filter reads its result.
-    measures = F.pandas_udf(score, MEASURES).asNondeterministic()
-    return numbered.withColumn("measures", measures("text", "language"))
+        # A function of unknown outcome is not repeated where a filter reads its result.
+        measures = F.pandas_udf(score, MEASURES).asNondeterministic()
+        return numbered.where(inside).withColumn("measures", measures("text", "language"))
+
+    return reduce(DataFrame.unionAll, [scored(*ends) for ends in language_ranges(counts)])
 
 
 def base_failed() -> Column:

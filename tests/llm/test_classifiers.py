@@ -66,6 +66,25 @@ def test_copies_do_not_narrow_the_band(spark, data_root):
     assert kept.join(good.select("doc_id"), "doc_id").count() > 0.9 * good.count()
 
 
+def test_uncounted_ngrams_are_unknown(spark):
+    """No n-gram is taken for another, however many there are."""
+    docs = spark.createDataFrame([(1, "abracadabra")], "language long, text string")
+    model = ngram_model.fit_ngram_model(spark, ngram_model.count_ngrams(docs, min_documents=1))
+    seen = int.from_bytes(b"abra", "big")
+    others = seen + np.concatenate([np.arange(1, 200), 8_388_593 * np.arange(1, 200)])
+    assert model.look_up(model.grams[-1], 1, np.array([seen]))[1].all()
+    assert not model.look_up(model.grams[-1], 1, others)[1].any()
+
+
+def test_languages_with_models_of_their_own(spark, odd_docs, monkeypatch):
+    def measures():
+        return sorted((str(r.doc_id), *r.measures) for r in quality.with_measures(spark, odd_docs).collect())
+
+    together = measures()
+    monkeypatch.setattr(ngram_model, "MODEL_GRAMS", 1)
+    assert measures() == together
+
+
 def test_smoothed_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(1, "abracadabra " * 5 + "banana band")], "language long, text string")
     model = ngram_model.fit_ngram_model(spark, ngram_model.count_ngrams(docs, min_documents=1))
