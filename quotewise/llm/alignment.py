@@ -14,15 +14,19 @@ together from them.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from quotewise.llm.batches import in_small_batches
 from quotewise.operators.joins import materialize
@@ -30,7 +34,7 @@ from quotewise.operators.joins import materialize
 FIRST_TOKENIZER = "byte_bpe_50k.json"
 SECOND_TOKENIZER = "piece_bpe_32k.model"
 # Stretches of text that a Python worker remembers.
-KNOWN_STRETCHES = 150_000
+KNOWN_STRETCHES = 500_000
 # Linked id pairs whose counts one pass over the texts looks up (12 bytes each).
 PAIRS_PER_PASS = 8_000_000
 DOCUMENTS_AT_ONCE = 500
@@ -40,40 +44,40 @@ STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 WHOLE = re.compile(r"(?s).+")
 
 
-def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of each id of a byte-level vocabulary.
+# How byte-level vocabularies split a text before they merge bytes.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    Such vocabularies write a byte that prints as itself, and the others as U+0100 and up.
-    """
+
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level byte-pair vocabulary in a tokenizer file, for ordinary text only."""
+    with open(path, encoding="utf-8") as file:
+        kept = json.load(file)
+    model = kept["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if kept["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError(f"{path} is not a byte-level vocabulary with its merges in order of id")
+    # Such vocabularies write a byte that prints as itself, and the others as U+0100 and up.
     printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printing]
     byte_of = {chr(b): b for b in printing} | {chr(256 + n): b for n, b in enumerate(others)}
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        tokens[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return tokens
+    special = {token["content"] for token in kept["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): n for token, n in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("first", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Aligner:
     """Aligned stretches of text, each known by a number."""
 
     def __init__(self, first: str, second: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core runs a task of its own
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_file(first)
-        self.first.encode_special_tokens = True
+        self.first = byte_level_encoding(first)
         self.second = SentencePieceProcessor(model_file=second)
-        pieces = range(self.second.get_piece_size())
-        self.first_bytes = byte_level_tokens(self.first.get_vocab())
+        self.first_bytes = [self.first.decode_single_token_bytes(i) for i in range(self.first.max_token_value + 1)]
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
-            bytes([int(self.second.id_to_piece(i)[1:-1], 16)])
-            if self.second.is_byte(i)
-            else self.second.id_to_piece(i).replace("▁", " ").encode()
-            for i in pieces
+            bytes([int(p[1:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        joined = any(b" " in t.lstrip(b" ") for t in (*self.first_bytes, *self.second_bytes))
+        self.lengths = [np.array(list(map(len, side)), dtype=np.int64) for side in (self.first_bytes, self.second_bytes)]
+        joined = any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in (*self.first_bytes, *self.second_bytes))
         self.stretch = WHOLE if joined else STRETCH
         first_ids, second_ids = (list(map(str, range(len(t)))) for t in (self.first_bytes, self.second_bytes))
         # Ids as text, followed by what may come next: a token of the same side, the other side, or the next group.
@@ -91,18 +95,23 @@ class Aligner:
 
     def learn(self, new: list[str]) -> None:
         """Encode and align stretches of text that are not known."""
-        ids = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        ends = np.cumsum([len(x.encode()) for x in new])
+        a_ids = np.array(self.first.encode_ordinary("".join(new)), dtype=np.int64)  # no token runs from one into the next
+        a_of = np.searchsorted(ends, np.cumsum(self.lengths[0][a_ids]))
         others = self.second.encode([x[1:] for x in new], num_threads=1)  # this side adds the space itself
-        for n, (x, a, b) in enumerate(zip(new, ids, others, strict=True)):
-            whole = x.encode("utf-8", "replace")
-            if b"".join([self.first_bytes[i] for i in a]) != whole or b"".join([self.second_bytes[i] for i in b]) != whole:
-                ids[n], others[n] = [], []
-        a, b = self._tokens(ids, self.first_bytes), self._tokens(others, self.second_bytes)
+        b_ids = np.fromiter(chain.from_iterable(others), np.int64)
+        b_of = np.repeat(np.arange(len(new)), list(map(len, others)))
+        if b"".join([self.second_bytes[i] for i in b_ids.tolist()]) != "".join(new).encode():
+            given_back = [b"".join([self.second_bytes[i] for i in ids]) == x.encode() for x, ids in zip(new, others, strict=True)]
+            in_a, in_b = (np.array(given_back)[of] for of in (a_of, b_of))
+            a_ids, a_of, b_ids, b_of = a_ids[in_a], a_of[in_a], b_ids[in_b], b_of[in_b]
+        a, b = self._tokens(a_ids, a_of, self.lengths[0]), self._tokens(b_ids, b_of, self.lengths[1])
         # Every token's start lies in one token of the other side; both directions together give all overlaps.
         covered = pd.merge_asof(a, b, on="start", by="stretch", suffixes=("", "_other"))
         covering = pd.merge_asof(b, a, on="start", by="stretch", suffixes=("", "_other"))
         overlaps = pd.concat([covered, covering])
-        cuts = np.unique(overlaps["end"].to_numpy()[overlaps["end"].to_numpy() == overlaps["end_other"].to_numpy()])
+        cuts = np.sort(overlaps["end"].to_numpy()[overlaps["end"].to_numpy() == overlaps["end_other"].to_numpy()])
+        cuts = cuts[np.r_[cuts[1:] != cuts[:-1], np.ones(min(1, len(cuts)), bool)]]
         a["group"], b["group"] = (np.searchsorted(cuts, side["end"].to_numpy()) for side in (a, b))
         links = a[["stretch", "group", "id"]].merge(b[["group", "id"]], on="group", suffixes=("", "_other"))
         groups = a.drop_duplicates("group")
@@ -113,13 +122,10 @@ class Aligner:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
 
     @staticmethod
-    def _tokens(ids: list[list[int]], token_bytes: list[bytes]) -> pd.DataFrame:
+    def _tokens(ids: np.ndarray, stretch: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
         """`id`, `stretch`, `start` and `end` of all tokens, in bytes of the stretches put end to end."""
-        flat = np.array([i for part in ids for i in part], dtype=np.int64)
-        end = np.cumsum([len(token_bytes[i]) for i in flat], dtype=np.int64)
-        start = np.r_[np.zeros(min(1, len(end)), np.int64), end[:-1]]
-        stretch = np.repeat(np.arange(len(ids)), list(map(len, ids)))
-        return pd.DataFrame({"id": flat, "stretch": stretch, "start": start, "end": end})
+        end = np.cumsum(lengths[ids])
+        return pd.DataFrame({"id": ids, "stretch": stretch, "start": end - lengths[ids], "end": end})
 
     def _texts(self, a: pd.DataFrame, b: pd.DataFrame, tokens: np.ndarray) -> list[str]:
         """The groups of each stretch as text, such as `1,2|7;3|8,9;`."""

@@ -19,7 +19,8 @@ def aligned_by_hand(texts, first, second):
     """Groups, as pairs of id lists, of every text, encoded whole and cut token by token."""
     a_side, b_side = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
     a_side.encode_special_tokens = True
-    a_bytes = alignment.byte_level_tokens(a_side.get_vocab())
+    a_tokens = alignment.byte_level_encoding(first)
+    a_bytes = [a_tokens.decode_single_token_bytes(i) for i in range(a_tokens.max_token_value + 1)]
 
     def b_bytes(i):
         piece = b_side.id_to_piece(i)
