@@ -99,6 +99,8 @@ class Aligner:
         a_ids = np.array(self.first.encode_ordinary("".join(new)), dtype=np.int64)  # no token runs from one into the next
         a_of = np.searchsorted(ends, np.cumsum(self.lengths[0][a_ids]))
         others = self.second.encode([x[1:] for x in new], num_threads=1)  # this side adds the space itself
+        if " " in new:  # but not to nothing
+            others[new.index(" ")] = [self.second.piece_to_id("▁")]
         b_ids = np.fromiter(chain.from_iterable(others), np.int64)
         b_of = np.repeat(np.arange(len(new)), list(map(len, others)))
         if b"".join([self.second_bytes[i] for i in b_ids.tolist()]) != "".join(new).encode():
