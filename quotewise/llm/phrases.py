@@ -1,14 +1,16 @@
 """Find the phrases whose words occur together far more often than apart.
 
 Frequent phrases are mined with a sample first. What is frequent there is
-proposed, and one pass over all documents counts exactly the proposed phrases and
-their border: phrases that were not proposed while both of their shorter parts
-were. A frequent phrase found on the border may have longer ones beyond it, so
-further passes count those until none is left. The sample saves time; the result
+proposed, and one pass over all documents counts the proposed phrases and their
+border: phrases that were not proposed while both of their shorter parts were. A
+border phrase that turns out frequent may have longer ones beyond it, so further
+passes count it and those until none is left. The sample saves time; the result
 does not depend on it.
 
-Passes look proposed phrases up in a Bloom filter. Its errors cost needless
-counts, never a phrase.
+Proposed phrases are counted by their text. Border phrases are many and nearly all
+rare, so they are counted by a 64-bit hash, which can only make them seem more
+frequent, and by their text in the next pass. Passes look proposed phrases up in a
+Bloom filter, whose errors cost needless counts, never a phrase.
 """
 
 from __future__ import annotations
@@ -53,14 +55,24 @@ PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 NEXT_WORD = np.uint64(0x100000001B3)
 
 
-def word_hashes(language: str, words: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh3_64_intdigest(language.encode())
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each word of `data`, given where they start and end: a polynomial of its bytes, mixed."""
+    if not len(start):
+        return np.zeros(0, dtype=np.uint64)
+    size = end - start
+    begin = np.cumsum(size) - size
+    place = np.arange(size.sum()) - np.repeat(begin, size)
+    factor = np.full(size.max(), seed | 1, dtype=np.uint64)
+    factor[0] = 1
+    letters = data[place + np.repeat(start, size)].astype(np.uint64) + np.uint64(1)
+    hashes = np.add.reduceat(letters * np.cumprod(factor)[place], begin)
+    hashes = (hashes ^ hashes >> np.uint64(32) ^ np.uint64(seed)) * np.uint64(PROBES[0])
+    return hashes ^ hashes >> np.uint64(29)
 
 
 @dataclass(frozen=True)
 class PhraseFilter:
-    """A Bloom filter of phrase hashes. A phrase's hash is that of its first words times NEXT_WORD plus its last word's."""
+    """A Bloom filter of phrase hashes."""
 
     bits: np.ndarray
     log_bits: int
@@ -77,7 +89,7 @@ class PhraseFilter:
 
 
 def phrase_filter(phrases: DataFrame, rows: int) -> PhraseFilter:
-    """The filter of `phrases` (lang, phrase), put together from slices of SLICE_BYTES.
+    """The filter of the `hash` column of `phrases`, put together from slices of SLICE_BYTES.
 
     Its size follows the number of phrases up to 2^MAX_LOG_BITS bits (64 MB).
     """
@@ -85,17 +97,8 @@ def phrase_filter(phrases: DataFrame, rows: int) -> PhraseFilter:
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for language, some in batch.groupby("lang"):
-                words = [bytes(p).split(b" ") for p in some["phrase"]]
-                flat = word_hashes(language, [w for ws in words for w in ws])
-                sizes = np.array(list(map(len, words)))
-                begin = np.cumsum(sizes) - sizes
-                hashes = flat[begin]
-                for k in range(1, MAX_WORDS):
-                    more = sizes > k
-                    hashes[more] = hashes[more] * NEXT_WORD + flat[begin[more] + k]
-                at = np.concatenate(PhraseFilter.probes(hashes, log_bits)).astype(np.int64)
-                yield pd.DataFrame({"slice": at // (8 * SLICE_BYTES), "at": at % (8 * SLICE_BYTES)})
+            at = np.concatenate(PhraseFilter.probes(batch["hash"].to_numpy().astype(np.uint64), log_bits)).astype(np.int64)
+            yield pd.DataFrame({"slice": at // (8 * SLICE_BYTES), "at": at % (8 * SLICE_BYTES)})
 
     def fill(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(8 * SLICE_BYTES, dtype=np.uint8)
@@ -103,60 +106,88 @@ def phrase_filter(phrases: DataFrame, rows: int) -> PhraseFilter:
         return pd.DataFrame([(key[0], np.packbits(bits, bitorder="little").tobytes())], columns=["slice", "bits"])
 
     bits = np.zeros(max(1 << (log_bits - 3), SLICE_BYTES), dtype=np.uint8)
-    slices = phrases.select("lang", "phrase").mapInPandas(places, "slice long, at long").distinct().groupBy("slice")
+    slices = phrases.select("hash").mapInPandas(places, "slice long, at long").distinct().groupBy("slice")
     for row in slices.applyInPandas(fill, "slice long, bits binary").toLocalIterator():
         bits[row["slice"] * SLICE_BYTES : (row["slice"] + 1) * SLICE_BYTES] = np.frombuffer(row["bits"], np.uint8)
     return PhraseFilter(bits, log_bits)
 
 
-def numbered(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First place and number of each distinct phrase of `length` words that starts at one of the places `at`."""
-    key = words[at]
-    for k in range(1, length):
-        if k > 1:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * len(words) + words[at + k]
-    _, first, times = np.unique(key, return_index=True, return_counts=True)
-    return at[first], times
+def no_phrases() -> PhraseFilter:
+    return PhraseFilter(np.zeros(SLICE_BYTES, dtype=np.uint8), MIN_LOG_BITS)
+
+
+def distinct(hashes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair of two hashes first stands, and how often it occurs."""
+    order = np.argsort(hashes)
 
+    def changes(values: np.ndarray) -> np.ndarray:
+        return values[order][1:] != values[order][:-1]
 
-def counted(language: str, data: bytes, known: PhraseFilter, earlier: list[PhraseFilter]) -> Iterator[pd.DataFrame]:
-    """Occurrences in `data` of the phrases that `known` calls for and no filter of `earlier` did.
+    if (changes(others) & ~changes(hashes)).any():  # two phrases share their first hash
+        order = np.lexsort((others, hashes))
+    begin = np.flatnonzero(np.r_[True, changes(hashes) | changes(others)])
+    return order[begin], np.diff(np.r_[begin, len(order)])
 
-    A filter calls for every word and for the phrases whose parts, without the
-    first or the last word, it has. `listed` tells whether `known` has the phrase
-    itself. The number of all words comes as a phrase of no words.
+
+def counted(language: str, text: bytes, known: PhraseFilter, earlier: list[PhraseFilter], exact: bool) -> Iterator[pd.DataFrame]:
+    """Occurrences in `text` of the phrases of `known` and of its border, those without either end that it has.
+
+    Phrases of `known` come with their text if `exact`, and are left out otherwise;
+    border phrases come as hashes. What a pass with a filter of `earlier` counted
+    is not counted again. The number of all words comes as a phrase of no words.
     """
-    words = data.split()
-    place: dict[bytes, int] = {}
-    ids = np.fromiter(map(place.setdefault, words, range(len(words))), np.int64, len(words))
-    if not len(ids):
-        return
-    own = np.zeros(len(ids), dtype=np.uint64)
-    own[list(place.values())] = word_hashes(language, list(place))
-    own = own[ids]
-    inside = ids != place.get(END, -1)
-    hashes, at = own, np.flatnonzero(inside)
+    data = np.frombuffer(text, dtype=np.uint8)
+    gap = (data == ord(" ")) | (data == ord("\t")) | (data == END[0])
+    edges = np.diff(np.r_[True, gap, True].astype(np.int8))
+    start, end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    piece = np.searchsorted(np.flatnonzero(data == END[0]), start)
+    seed = xxhash.xxh3_64_intdigest(language.encode())
+    words = [word_hashes(data, start, end, seed ^ other) for other in (0, PROBES[1])]
+    hashes, others = words
+    at = np.arange(len(start))
+    before = [np.ones(len(at) + 1, dtype=bool) for _ in earlier]  # whether each earlier pass counted the phrase here
     for length in range(1, MAX_WORDS + 1):
         if length > 1:
-            here = np.zeros(len(ids) + 1, dtype=bool)
-            here[at[known.has(hashes[at])]] = True
-            at = np.flatnonzero(here[:-1] & here[1:])
-            parts, hashes = hashes, np.zeros_like(hashes)
-            new = np.ones(len(at), dtype=bool)
-            for old in earlier:
-                new &= ~(old.has(parts[at]) & old.has(parts[at + 1]))
-            hashes[at] = parts[at] * NEXT_WORD + own[at + length - 1]
-        else:
-            new = np.full(len(at), not earlier)
-        if new.any():
-            first, times = numbered(ids, at[new], length)
-            phrases = [b" ".join(words[i : i + length]) for i in first.tolist()]
+            at = at[listed]
+            has = np.zeros(len(start) + 1, dtype=bool)
+            has[at] = True
+            at = at[has[at + 1]]
+            at = at[piece[at] == piece[at + length - 1]]
+            before = [_counted_too(old, did, hashes, at) for old, did in zip(earlier, before, strict=True)]
+            hashes, others = (_longer(x, w, at, length) for x, w in ((hashes, words[0]), (others, words[1])))
+        here = hashes[at]
+        listed = known.has(here)
+        border, by_text = ~listed, listed.copy()
+        for old, did in zip(earlier, before, strict=True):
+            border &= ~did[at]
+            by_text &= ~(did[at] & old.has(here))
+        found, times = np.unique(here[border], return_counts=True)
+        yield pd.DataFrame({"hash": found.astype(np.int64), "lang": None, "phrase": None, "words": length, "n": times})
+        if exact and by_text.any():
+            place = at[by_text]
+            first, times = distinct(hashes[place], others[place])
+            place = place[first]
+            ends = end[place + length - 1]
+            phrases = [b" ".join(text[s:e].split()) for s, e in zip(start[place].tolist(), ends.tolist(), strict=True)]
             yield pd.DataFrame(
-                {"lang": language, "phrase": phrases, "words": length, "listed": known.has(hashes[first]), "n": times}
+                {"hash": hashes[place].astype(np.int64), "lang": language, "phrase": phrases, "words": length, "n": times}
             )
-    if not earlier:
-        yield pd.DataFrame({"lang": [language], "phrase": [b""], "words": [0], "listed": [True], "n": [int(inside.sum())]})
+    if exact and not earlier:
+        yield pd.DataFrame({"hash": [0], "lang": [language], "phrase": [b""], "words": [0], "n": [len(start)]})
+
+
+def _counted_too(old: PhraseFilter, did: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a pass with the filter `old` counted the phrases at `at`, given this for phrases of one word less."""
+    longer = np.zeros_like(did)
+    longer[at] = did[at] & did[at + 1] & old.has(hashes[at]) & old.has(hashes[at + 1])
+    return longer
+
+
+def _longer(hashes: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the phrases of `length` words at the places `at`, from those of one word less."""
+    longer = np.zeros_like(hashes)
+    longer[at] = hashes[at] * NEXT_WORD + words[at + length - 1]
+    return longer
 
 
 def in_chunks(data: bytes) -> Iterator[bytes]:
@@ -169,8 +200,8 @@ def in_chunks(data: bytes) -> Iterator[bytes]:
     yield data[begin:]
 
 
-def count_phrases(docs: DataFrame, known: PhraseFilter, earlier: list[PhraseFilter]) -> DataFrame:
-    """`lang`, `phrase`, `words`, `listed` and `n` over all of `docs` (lang, text), as `counted` gives them."""
+def count_phrases(docs: DataFrame, known: PhraseFilter, earlier: list[PhraseFilter], exact: bool) -> DataFrame:
+    """`hash`, `lang`, `phrase`, `words` and `n` over all of `docs` (lang, text), as `counted` gives them."""
     filters = docs.sparkSession.sparkContext.broadcast((known, earlier))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,39 +213,33 @@ def count_phrases(docs: DataFrame, known: PhraseFilter, earlier: list[PhraseFilt
                     held.setdefault(language, []).append(data)
                     sizes[language] = sizes.get(language, 0) + len(data)
                     if sizes[language] > CHUNK_BYTES:
-                        yield from counted(language, separated(held.pop(language)), *filters.value)
+                        yield from counted(language, END.join(held.pop(language)), *filters.value, exact)
                         sizes[language] = 0
         for language, some in held.items():
-            yield from counted(language, separated(some), *filters.value)
+            yield from counted(language, END.join(some), *filters.value, exact)
 
     rows = in_small_batches(docs).select("lang", F.col("text").cast("binary").alias("text"))
-    counts = rows.mapInPandas(count, "lang string, phrase binary, words int, listed boolean, n long")
-    return counts.groupBy("lang", "phrase", "words", "listed").agg(F.sum("n").alias("n"))
-
-
-def separated(texts: list[bytes]) -> bytes:
-    """Texts joined to one whose words are divided by spaces, with END as a word between pieces."""
-    return END.join(texts).replace(END, b" " + END + b" ")
+    counts = rows.mapInPandas(count, "hash long, lang string, phrase binary, words int, n long")
+    return counts.groupBy("hash", "lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(spark: SparkSession, docs: DataFrame, least: int, proposed: tuple[DataFrame, int] | None = None) -> tuple[DataFrame, int]:
-    """All phrases of up to MAX_WORDS words that occur at least `least` times in `docs`, and their number.
+def mine(spark: SparkSession, docs: DataFrame, least: int, known: PhraseFilter, exact: bool) -> tuple[DataFrame, int]:
+    """What `count_phrases` finds at least `least` times, pass after pass until no border phrase is, and the rows.
 
-    `proposed` are phrases that may be frequent, with their number; a good
-    proposal saves passes. Each language also has its number of words, as a
-    phrase of no words.
+    With `exact`, each frequent phrase is there with its text, and each language
+    with its number of words as a phrase of no words. Otherwise only hashes are.
     """
-    known = phrase_filter(*proposed) if proposed else PhraseFilter(np.zeros(SLICE_BYTES, np.uint8), MIN_LOG_BITS)
     earlier: list[PhraseFilter] = []
     found, total = None, 0
-    while True:  # each pass settles phrases one word longer, so MAX_WORDS passes at most
-        counts = count_phrases(docs, known, earlier).where((F.col("n") >= least) | (F.col("words") == 0))
+    while True:  # each pass settles phrases one word longer
+        counts = count_phrases(docs, known, earlier, exact).where((F.col("n") >= least) | (F.col("words") == 0))
         counts, rows = materialize(spark, counts, "phrase-counts")
         found, total = counts if found is None else found.unionByName(counts), total + rows
-        if counts.where(~F.col("listed") & (F.col("words") < MAX_WORDS)).isEmpty():
-            return found.drop("listed"), total
+        open_ended = F.col("phrase").isNull() & (F.lit(exact) | (F.col("words") < MAX_WORDS))
+        if counts.where(open_ended).isEmpty():
+            return found, total
         earlier.append(known)
-        known = phrase_filter(found.where("words > 0"), total)
+        known = phrase_filter(found, total)
 
 
 def split_words(phrase: Column) -> Column:
@@ -273,8 +298,9 @@ def collocations(
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     least = max(2, int(min_count * sample_part * SAMPLE_SHARE))
-    proposed, rows = frequent_phrases(spark, texts.sample(sample_part, seed=13), least)
-    found, _ = frequent_phrases(spark, texts, min_count, (proposed.where("words > 0"), rows))
+    proposed = mine(spark, texts.sample(sample_part, seed=13), least, no_phrases(), exact=False)
+    found, _ = mine(spark, texts, min_count, phrase_filter(*proposed), exact=True)
+    found = found.where("phrase is not null")
     found = found.withColumn("phrase", F.col("phrase").cast("string"))
     frequent = found.where("words > 0")
     totals = found.where("words = 0").select("lang", F.col("n").alias("total"))
