@@ -2,15 +2,14 @@
 
 Frequent phrases are mined with a sample first. What is frequent there is
 proposed, and one pass over all documents counts the proposed phrases and their
-border: phrases that were not proposed while both of their shorter parts were. A
-border phrase that turns out frequent may have longer ones beyond it, so further
-passes count it and those until none is left. The sample saves time; the result
-does not depend on it.
+border: phrases that were not proposed while both of their shorter parts were. If
+a border phrase turns out frequent, a second pass counts it and all phrases that
+only it leads to. The sample saves time; the result does not depend on it.
 
 Proposed phrases are counted by their text. Border phrases are many and nearly all
 rare, so they are counted by a 64-bit hash, which can only make them seem more
-frequent, and by their text in the next pass. Passes look proposed phrases up in a
-Bloom filter, whose errors cost needless counts, never a phrase.
+frequent, and by their text in the second pass. Passes look phrases up in a Bloom
+filter, whose errors cost needless counts, never a phrase.
 """
 
 from __future__ import annotations
@@ -129,12 +128,14 @@ def distinct(hashes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[begin], np.diff(np.r_[begin, len(order)])
 
 
-def counted(language: str, text: bytes, known: PhraseFilter, earlier: list[PhraseFilter], exact: bool) -> Iterator[pd.DataFrame]:
-    """Occurrences in `text` of the phrases of `known` and of its border, those without either end that it has.
+def counted(language: str, text: bytes, known: PhraseFilter, first: PhraseFilter | None, exact: bool) -> Iterator[pd.DataFrame]:
+    """Occurrences of phrases in `text`, as `hash`, `lang`, `phrase`, `words` and `n`.
 
-    Phrases of `known` come with their text if `exact`, and are left out otherwise;
-    border phrases come as hashes. What a pass with a filter of `earlier` counted
-    is not counted again. The number of all words comes as a phrase of no words.
+    The first pass, without `first`, counts the phrases of `known` by their text and
+    the border by hash. The second has the first one's filter as `first`: it counts
+    what that pass found frequent on the border, and whatever it did not reach, all
+    by text. Without `exact`, phrases of `known` are left out and the others come as
+    hashes. The number of all words comes as a phrase of no words.
     """
     data = np.frombuffer(text, dtype=np.uint8)
     gap = (data == ord(" ")) | (data == ord("\t")) | (data == END[0])
@@ -142,54 +143,46 @@ def counted(language: str, text: bytes, known: PhraseFilter, earlier: list[Phras
     start, end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     piece = np.searchsorted(np.flatnonzero(data == END[0]), start)
     seed = xxhash.xxh3_64_intdigest(language.encode())
-    words = [word_hashes(data, start, end, seed ^ other) for other in (0, PROBES[1])]
-    hashes, others = words
-    at = np.arange(len(start))
-    before = [np.ones(len(at) + 1, dtype=bool) for _ in earlier]  # whether each earlier pass counted the phrase here
+    words = word_hashes(data, start, end, seed)
+    hashes, at = words, np.arange(len(start))
+    reached = np.full(len(start) + 1, first is not None)  # by the first pass
     for length in range(1, MAX_WORDS + 1):
         if length > 1:
-            at = at[listed]
-            has = np.zeros(len(start) + 1, dtype=bool)
-            has[at] = True
-            at = at[has[at + 1]]
+            leads = np.zeros(len(start) + 1, dtype=bool)
+            leads[at] = listed | ~reached[at] if first else listed
+            at = np.flatnonzero(leads[:-1] & leads[1:])
             at = at[piece[at] == piece[at + length - 1]]
-            before = [_counted_too(old, did, hashes, at) for old, did in zip(earlier, before, strict=True)]
-            hashes, others = (_longer(x, w, at, length) for x, w in ((hashes, words[0]), (others, words[1])))
+            if first:
+                before, reached = reached, np.zeros_like(reached)
+                reached[at] = before[at] & before[at + 1] & first.has(hashes[at]) & first.has(hashes[at + 1])
+            shorter, hashes = hashes, np.zeros_like(hashes)
+            hashes[at] = shorter[at] * NEXT_WORD + words[at + length - 1]
         here = hashes[at]
         listed = known.has(here)
-        border, by_text = ~listed, listed.copy()
-        for old, did in zip(earlier, before, strict=True):
-            border &= ~did[at]
-            by_text &= ~(did[at] & old.has(here))
-        found, times = np.unique(here[border], return_counts=True)
-        yield pd.DataFrame({"hash": found.astype(np.int64), "lang": None, "phrase": None, "words": length, "n": times})
+        border = ~reached[at] if first else ~listed
+        by_text = (border | listed) & ~(reached[at] & first.has(here)) if first else listed
+        if not exact or not first:
+            found, times = np.unique(here[border], return_counts=True)
+            yield pd.DataFrame({"hash": found.astype(np.int64), "lang": None, "phrase": None, "words": length, "n": times})
         if exact and by_text.any():
             place = at[by_text]
-            first, times = distinct(hashes[place], others[place])
-            place = place[first]
+            used = np.unique(place[:, None] + np.arange(length))
+            others = np.zeros_like(words)
+            others[used] = word_hashes(data, start[used], end[used], seed ^ PROBES[1])
+            other = others[place]
+            for k in range(1, length):
+                other = other * NEXT_WORD + others[place + k]
+            one, times = distinct(hashes[place], other)
+            place = place[one]
             ends = end[place + length - 1]
             phrases = [b" ".join(text[s:e].split()) for s, e in zip(start[place].tolist(), ends.tolist(), strict=True)]
             yield pd.DataFrame(
                 {"hash": hashes[place].astype(np.int64), "lang": language, "phrase": phrases, "words": length, "n": times}
             )
-    if exact and not earlier:
+    if exact and not first:
         yield pd.DataFrame({"hash": [0], "lang": [language], "phrase": [b""], "words": [0], "n": [len(start)]})
 
 
-def _counted_too(old: PhraseFilter, did: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether a pass with the filter `old` counted the phrases at `at`, given this for phrases of one word less."""
-    longer = np.zeros_like(did)
-    longer[at] = did[at] & did[at + 1] & old.has(hashes[at]) & old.has(hashes[at + 1])
-    return longer
-
-
-def _longer(hashes: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the phrases of `length` words at the places `at`, from those of one word less."""
-    longer = np.zeros_like(hashes)
-    longer[at] = hashes[at] * NEXT_WORD + words[at + length - 1]
-    return longer
-
-
 def in_chunks(data: bytes) -> Iterator[bytes]:
     """A text in parts of about CHUNK_BYTES, cut at ends of pieces."""
     begin = 0
@@ -200,9 +193,9 @@ def in_chunks(data: bytes) -> Iterator[bytes]:
     yield data[begin:]
 
 
-def count_phrases(docs: DataFrame, known: PhraseFilter, earlier: list[PhraseFilter], exact: bool) -> DataFrame:
+def count_phrases(docs: DataFrame, known: PhraseFilter, first: PhraseFilter | None, exact: bool) -> DataFrame:
     """`hash`, `lang`, `phrase`, `words` and `n` over all of `docs` (lang, text), as `counted` gives them."""
-    filters = docs.sparkSession.sparkContext.broadcast((known, earlier))
+    filters = docs.sparkSession.sparkContext.broadcast((known, first))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[bytes]] = {}
@@ -224,22 +217,21 @@ def count_phrases(docs: DataFrame, known: PhraseFilter, earlier: list[PhraseFilt
 
 
 def mine(spark: SparkSession, docs: DataFrame, least: int, known: PhraseFilter, exact: bool) -> tuple[DataFrame, int]:
-    """What `count_phrases` finds at least `least` times, pass after pass until no border phrase is, and the rows.
+    """What `count_phrases` finds at least `least` times in `docs`, and the number of rows.
 
-    With `exact`, each frequent phrase is there with its text, and each language
+    With `exact`, every frequent phrase is there with its text, and each language
     with its number of words as a phrase of no words. Otherwise only hashes are.
     """
-    earlier: list[PhraseFilter] = []
-    found, total = None, 0
-    while True:  # each pass settles phrases one word longer
-        counts = count_phrases(docs, known, earlier, exact).where((F.col("n") >= least) | (F.col("words") == 0))
-        counts, rows = materialize(spark, counts, "phrase-counts")
-        found, total = counts if found is None else found.unionByName(counts), total + rows
-        open_ended = F.col("phrase").isNull() & (F.lit(exact) | (F.col("words") < MAX_WORDS))
-        if counts.where(open_ended).isEmpty():
-            return found, total
-        earlier.append(known)
-        known = phrase_filter(found, total)
+
+    def frequent(known: PhraseFilter, first: PhraseFilter | None) -> tuple[DataFrame, int]:
+        counts = count_phrases(docs, known, first, exact)
+        return materialize(spark, counts.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
+
+    found, rows = frequent(known, None)
+    if found.where("phrase is null").isEmpty():  # nothing frequent on the border
+        return found, rows
+    more, more_rows = frequent(phrase_filter(found, rows), known)
+    return found.unionByName(more), rows + more_rows
 
 
 def split_words(phrase: Column) -> Column:
