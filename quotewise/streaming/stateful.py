@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quotewise.config import LOCAL_ZONE, QUOTE_KEY, SILVER_SCHEMA
+from quotewise.config import QUOTE_KEY, SILVER_SCHEMA
 
 # The group functions travel to the Python workers by value, so the workers
 # need neither this package installed nor it on their path.
@@ -40,51 +40,43 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return out
 
 
-def stream_dedup(cleaned: DataFrame, delay_hours: float = 24.0, late_hours: float = 48.0) -> DataFrame:
-    """Drop repeated quote keys across micro-batches, on the JVM.
+def _by_arrival(cleaned: DataFrame, delay: str) -> DataFrame:
+    """Set the stream's watermark on the time at which a row arrives in a micro-batch.
 
-    The watermark is on load time (taken as a local instant), not on event
-    time, so stale quotes (old event times) are kept. A key's state lives until
-    the watermark passes its first load plus the delay; a key returns only for
-    a row loaded after that. Which of equal-key rows is kept is arbitrary.
-
-    Spark discards rows behind the watermark, so it trails the newest load by
-    `late_hours` more than the delay: rows loaded up to that much behind the log
-    are still checked and passed on.
+    State is aged out by it. No row is ever behind it, so Spark discards none,
+    however late the row was loaded.
     """
-    delay = f"{int((delay_hours + late_hours) * 3600)} seconds"
-    watermarked = _watermarked(cleaned, delay)
-    return watermarked.dropDuplicatesWithinWatermark(list(QUOTE_KEY)).select(*_COLUMNS)
+    return cleaned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", delay)
 
 
-def _watermarked(cleaned: DataFrame, delay: str) -> DataFrame:
-    """Set the stream's watermark on load time, taken as a local instant.
+def stream_dedup(cleaned: DataFrame, delay_hours: float = 24.0, late_hours: float = 48.0) -> DataFrame:
+    """Drop repeated quote keys across micro-batches, on the JVM.
 
-    The watermark drives the event-time timeouts that age state out. Rows
-    behind it still reach the group function, which judges every row.
+    Every key passes at least once: neither stale quotes (old event times) nor late
+    loads are discarded. A key's state lives for the delay plus `late_hours` after
+    its first row arrives. So a key returns only for a row loaded over the delay
+    later, unless that row is more than `late_hours` late. Which of equal-key rows is
+    kept is arbitrary.
     """
-    instant = F.to_utc_timestamp(F.col("fecha_carga").cast("timestamp"), LOCAL_ZONE)
-    return cleaned.withColumn("_loaded_at", instant).withWatermark("_loaded_at", delay)
+    arriving = _by_arrival(cleaned, f"{int((delay_hours + late_hours) * 3600)} seconds")
+    return arriving.dropDuplicatesWithinWatermark(list(QUOTE_KEY)).select(*_COLUMNS)
 
 
 # Changes only: per (market, currency, local day), emit a quote only when its
 # prices differ from the newest emitted quote. Each group is one such day of
 # one series, so a long replay spreads a busy market over many tasks. The
-# state holds the day's newest emitted quote (event time and prices), the
-# event times already seen (the dedup of the day's quote keys) and when the
-# state expires.
+# state holds the day's newest emitted quote (event time and prices) and the
+# event times already seen (the dedup of the day's quote keys).
 
 NO_EVENT = np.iinfo("int64").min
 DAY_MS = 86_400_000
-# A quote can still be polled ten days after its date.
+# Days without a row of a series day after which its state is dropped; a quote can still be polled ten days after its date.
 KEPT_DAYS = 12
 
 # Order in which a group's rows are judged.
 _ARRIVAL_ORDER = ["fecha_carga", "fechaActualizacion", "compra", "venta", "fuente"]
 
-CHANGES_STATE = (
-    "expires_ms bigint, event_micros bigint, compra double, venta double, seen array<bigint>"
-)
+CHANGES_STATE = "event_micros bigint, compra double, venta double, seen array<bigint>"
 
 
 def _arrival_order(rows: pd.DataFrame) -> np.ndarray:
@@ -104,14 +96,9 @@ def _arrival_order(rows: pd.DataFrame) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
-def _expiry_ms(loads: pd.Series) -> int:
-    """When a day's state may go: KEPT_DAYS after the last load of one of its quotes."""
-    return int((_micros(loads) // 1000).max()) + KEPT_DAYS * DAY_MS
-
-
 def _judge_day(events: list[int], buys: list[float], sells: list[float], entry: list) -> list[bool]:
     """Run one day's rows, in arrival order, through the day's state."""
-    _, ts, compra, venta, seen = entry
+    ts, compra, venta, seen = entry
     keep = [False] * len(events)
     for i, e in enumerate(events):
         if e in seen:
@@ -125,7 +112,7 @@ def _judge_day(events: list[int], buys: list[float], sells: list[float], entry:
                 ts, compra, venta = e, buys[i], sells[i]
         else:
             keep[i] = True
-    entry[1:4] = [ts, compra, venta]
+    entry[:3] = [ts, compra, venta]
     return keep
 
 
@@ -134,14 +121,13 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         state.remove()
         return
     if state.exists:
-        expires, ts, compra, venta, seen = state.get
-        entry = [expires, ts, compra, venta, set(seen or [])]
+        ts, compra, venta, seen = state.get
+        entry = [ts, compra, venta, set(seen or [])]
     else:
-        entry = [0, None, None, None, set()]
+        entry = [None, None, None, set()]
     parts = list(batches)
     rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     order = _arrival_order(rows) if len(rows) > 1 else np.zeros(len(rows), dtype="int64")
-    entry[0] = max(entry[0], _expiry_ms(rows["fecha_carga"]))
     keep = np.array(
         _judge_day(
             _micros(rows["fechaActualizacion"])[order].tolist(),
@@ -151,11 +137,8 @@ def changes_only_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -
         ),
         dtype=bool,
     )
-    if entry[0] > state.getCurrentWatermarkMs():
-        state.update((entry[0], entry[1], entry[2], entry[3], sorted(entry[4])))
-        state.setTimeoutTimestamp(entry[0])
-    elif state.exists:
-        state.remove()
+    state.update((*entry[:3], sorted(entry[3])))
+    state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + KEPT_DAYS * DAY_MS)
     if keep.any():
         yield rows[_COLUMNS].take(order[keep])
 
@@ -165,12 +148,12 @@ def stream_changes_only(cleaned: DataFrame) -> DataFrame:
 
     Quotes are judged per (market, currency, local date), NULL matching NULL,
     one Python call and one state per such group. Rows with no event time
-    always pass. A day's state is dropped once the watermark on load time is
-    KEPT_DAYS past the last load of one of its quotes, so a stale quote that is
+    always pass. A row is judged however late it was loaded. A day's state is
+    dropped when no row of it has arrived for KEPT_DAYS, so a stale quote that is
     polled day after day passes once.
     """
-    watermarked = _watermarked(cleaned, "1 day")
-    return watermarked.groupBy("tipo_dolar", "moneda", "fecha").applyInPandasWithState(
+    arriving = _by_arrival(cleaned, "0 seconds")
+    return arriving.groupBy("tipo_dolar", "moneda", "fecha").applyInPandasWithState(
         changes_only_step,
         outputStructType=SILVER_SCHEMA,
         stateStructType=CHANGES_STATE,

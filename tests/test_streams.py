@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quotewise.config import BRONZE_SCHEMA, RESPONSE_SCHEMA, SILVER_SCHEMA
@@ -211,3 +212,14 @@ def test_a_stale_quote_polled_for_days_passes_once(spark):
     event = dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
     source = _log_in_files(spark, folder, [[("blue", event, dt.datetime(2024, 3, 2 + 2 * d, 12, 0))] for d in range(5)])
     assert len(_stream_files(spark, stateful.stream_changes_only, folder, source)) == 1
+
+
+@pytest.mark.parametrize("operator", [stateful.stream_changes_only, stateful.stream_dedup])
+def test_streams_pass_on_loads_of_any_lateness(spark, operator):
+    folder = tempfile.mkdtemp(prefix="late-")
+    load, event = dt.datetime(2024, 3, 15, 12, 0), dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
+    late = {f"m{hours}": load - dt.timedelta(hours=hours) for hours in (0, 0.5, 41, 80, 300)}
+    source = _log_in_files(spark, folder, [[(market, event, at)] for market, at in late.items()])
+    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
+        found = _stream_files(spark, operator, folder, source)
+        assert sorted(r.tipo_dolar for r in found) == sorted(late)
