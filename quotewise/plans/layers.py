@@ -31,7 +31,7 @@ from quotewise.operators.metrics import gold_metrics
 from quotewise.session import pin_utc
 from quotewise.sources.responses import accepted, judge_responses, quotes_of, refused
 from quotewise.sources.catalog import register_store
-from quotewise.sources.tables import QuoteStore
+from quotewise.sources.tables import RUN_LOG_SCHEMA, QuoteStore
 
 
 def stamp_rows(quotes: DataFrame, now: str | dt.datetime | None, source: str, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -75,6 +75,23 @@ def quarantine_judged(judged: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def log_stage(spark: SparkSession, store: QuoteStore, stage: str, rows: int, now: dt.datetime, batch: str) -> None:
+    """Add what a stage wrote to the store's run log, as part of the stage's batch. `now` names the run."""
+    entry = spark.createDataFrame([(now, stage, rows, dt.datetime.now(dt.timezone.utc))], RUN_LOG_SCHEMA)
+    store.run_log.append(entry.coalesce(1), batch)
+
+
+def rows_per_run(log: DataFrame) -> DataFrame:
+    """`run_at`, `stage` and `rows_written` of every run in a store's log.
+
+    A run that was stopped and started again with the same clock is one run. Its
+    appends add up; of its metrics, the last ones count.
+    """
+    last = F.max_by("rows_written", "logged_at")
+    rows = F.when(F.col("stage") == "gold", last).otherwise(F.sum("rows_written"))
+    return log.groupBy("run_at", "stage").agg(rows.alias("rows_written"))
+
+
 @dataclass(frozen=True)
 class BronzeLoad:
     rows_loaded: int
@@ -93,9 +110,9 @@ def bronze_load(
     and append one stamped row per quote of every accepted response.
 
     Responses that an earlier load into this store handled are passed over, so a
-    scheduled run can be given the whole landing table. Their ids are recorded
-    last: a load that breaks off is repeated, never skipped, and the cleaning
-    drops the copies.
+    scheduled run can be given the whole landing table. The rows, the refused
+    responses, the ids and the log entry are one batch: they show up together, and
+    a load that breaks off leaves none of them to readers and is simply repeated.
 
     All writes read one judged frame, kept (memory, then local disk) for the
     three of them, so each body is deduplicated and parsed once; a lost cached
@@ -109,10 +126,12 @@ def bronze_load(
         responses = responses.join(handled, "response_id", "left_anti")
     judged = judge_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected = quarantine_judged(judged, store.quarantine_path)
-        loaded = store.bronze.append(stamped_rows_of(judged, now, source, zone))
-        if loaded or rejected:
-            store.handled.append(judged)
+        with store.batch(spark) as batch:
+            rejected = store.quarantine.append(refused(judged), batch)
+            loaded = store.bronze.append(stamped_rows_of(judged, now, source, zone), batch)
+            if loaded or rejected:
+                store.handled.append(judged, batch)
+            log_stage(spark, store, "bronze", loaded, now, batch)
     finally:
         judged.unpersist()
     return BronzeLoad(loaded, rejected)
@@ -201,12 +220,15 @@ def append_refreshed(
     spark: SparkSession, store: QuoteStore, now: str | dt.datetime | None = None, zone: str = LOCAL_ZONE
 ) -> tuple[DataFrame, int]:
     """The refresh itself; returns the rows appended, as a written table, and their number."""
-    today = local_today(parse_instant(now), zone)
+    now = parse_instant(now)
+    today = local_today(now, zone)
     plan = plan_refresh(spark, store.bronze.read_or_empty(spark), store.silver.read(spark), today, zone)
-    batch, rows = materialize(spark, plan.kept().select(*SILVER_SCHEMA.fieldNames()), "silver-batch")
-    if rows:
-        store.silver.append(batch)
-    return batch, rows
+    kept, rows = materialize(spark, plan.kept().select(*SILVER_SCHEMA.fieldNames()), "silver-batch")
+    with store.batch(spark) as batch:
+        if rows:
+            store.silver.append(kept, batch)
+        log_stage(spark, store, "silver", rows, now, batch)
+    return kept, rows
 
 
 def merge_into_silver(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_ZONE) -> int:
@@ -222,6 +244,7 @@ def gold_rebuild(
     spark: SparkSession,
     store: QuoteStore,
     benchmark: str = BENCHMARK_MARKET,
+    now: str | dt.datetime | None = None,
 ) -> int:
     """Replace the metrics layer with metrics of the whole cleaned layer.
 
@@ -229,11 +252,19 @@ def gold_rebuild(
     readable until the new ones are complete. Returns rows written.
     """
     pin_utc(spark)
-    with temporary_tables(spark):
-        return store.gold.replace(gold_metrics(store.silver.read_or_empty(spark), benchmark))
+    with temporary_tables(spark), store.batch(spark) as batch:
+        rows = store.gold.replace(gold_metrics(store.silver.read_or_empty(spark), benchmark))
+        log_stage(spark, store, "gold", rows, parse_instant(now), batch)
+    return rows
 
 
-def gold_update(spark: SparkSession, store: QuoteStore, appended: DataFrame, benchmark: str = BENCHMARK_MARKET) -> int:
+def gold_update(
+    spark: SparkSession,
+    store: QuoteStore,
+    appended: DataFrame,
+    benchmark: str = BENCHMARK_MARKET,
+    now: str | dt.datetime | None = None,
+) -> int:
     """Bring the metrics up to date with the cleaned rows `appended` since they were built.
 
     Only the market-days that those rows touch are computed again; the other
@@ -244,7 +275,9 @@ def gold_update(spark: SparkSession, store: QuoteStore, appended: DataFrame, ben
         days = touched_market_days(spark, store.silver.read_or_empty(spark), appended, benchmark)
         fresh, rows = materialize(spark, metrics_of_days(store.silver.read_or_empty(spark), days, benchmark), "fresh-metrics")
         untouched = outside_days(store.gold.read_or_empty(spark), days)
-        store.gold.replace(untouched.unionByName(fresh))
+        with store.batch(spark) as batch:
+            store.gold.replace(untouched.unionByName(fresh))
+            log_stage(spark, store, "gold", rows, parse_instant(now), batch)
     return rows
 
 
@@ -280,7 +313,7 @@ def run_all_layers(
         now = dt.datetime.now(dt.timezone.utc)
     loaded = bronze_load(spark, store, responses, now, source, zone)
     appended = silver_refresh(spark, store, now, zone)
-    written = gold_rebuild(spark, store, benchmark)
+    written = gold_rebuild(spark, store, benchmark, now)
     if database:
         register_store(spark, store, database)
     return RunCounts(loaded.rows_loaded, appended, written, loaded.responses_rejected)

@@ -14,8 +14,11 @@ to run at another instant.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewise.config import BRONZE_SCHEMA, DEFAULT_SOURCE, RESPONSE_SCHEMA, SILVER_SCHEMA
@@ -24,7 +27,7 @@ from quotewise.operators import cleaning, incremental, intraday, market_days, me
 from quotewise.plans import layers
 from quotewise.session import fresh_folder, pin_utc
 from quotewise.sources import responses as resp
-from quotewise.sources.tables import QuoteStore, read_parquet_if_exists
+from quotewise.sources.tables import BATCH, RUN_LOG_SCHEMA, QuoteStore, read_parquet_if_exists
 
 REPLAY_NOW = "2024-03-13T18:00:00Z"
 
@@ -284,9 +287,9 @@ def gold_incremental(spark: SparkSession, tables_dir: str, now: str | dt.datetim
     """Refresh the cleaned layer and update only the metrics of the market-days it
     touches; returns the updated metrics rows, read from the metrics layer."""
     store = _store(spark, tables_dir, "gold-incremental")
-    layers.gold_rebuild(spark, store)
+    layers.gold_rebuild(spark, store, now=now)
     appended, _ = layers.append_refreshed(spark, store, now)
-    layers.gold_update(spark, store, appended)
+    layers.gold_update(spark, store, appended, now=now)
     days = market_days.touched_market_days(spark, store.silver.read_or_empty(spark), appended)
     return market_days.inside_days(store.gold.read_or_empty(spark), days)
 
@@ -313,13 +316,62 @@ def scheduled_runs(spark: SparkSession, tables_dir: str, schedule: tuple[str, ..
     """Full runs on a schedule, from an empty store: each loads the responses landed
     since the run before. Returns the metrics after the last run."""
     store = _store(spark, tables_dir, "scheduled-runs", bronze=False, silver=False)
-    landed = read_responses(spark, tables_dir)
-    for now in schedule[:-1]:
-        layers.run_all_layers(spark, store, landed.where(F.col("received_at") <= F.lit(parse_instant(now))), now)
-    layers.run_all_layers(spark, store, landed, schedule[-1])
+    for now in schedule:
+        layers.run_all_layers(spark, store, _landed_by(spark, tables_dir, now, schedule), now)
     return store.gold.read_or_empty(spark)
 
 
+def _landed_by(spark: SparkSession, tables_dir: str, now: str, schedule: tuple[str, ...]) -> DataFrame:
+    """The responses that the run at `now` finds: those received by then, or all in the last run."""
+    landed = read_responses(spark, tables_dir)
+    return landed if now == schedule[-1] else landed.where(F.col("received_at") <= F.lit(parse_instant(now)))
+
+
+class Stopped(Exception):
+    """Raised where a recovery drill stops a run."""
+
+
+@dataclass(frozen=True)
+class StoppingStore(QuoteStore):
+    """A store in which the stage `stops_in` breaks off when all it writes is there but not yet published."""
+
+    stops_in: str = ""
+
+    @contextmanager
+    def batch(self, spark: SparkSession) -> Iterator[str]:
+        with super().batch(spark) as name:
+            yield name
+            written = read_parquet_if_exists(spark, f"{self.run_log.path}/{BATCH.name}={name}", RUN_LOG_SCHEMA)
+            if written is not None and written.first()["stage"] == self.stops_in:
+                raise Stopped(self.stops_in)
+
+
+def interrupted_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    schedule: tuple[str, ...] = SCHEDULE,
+    stops: tuple[str, ...] = ("bronze", "silver", "gold"),
+) -> DataFrame:
+    """A recovery drill: the scheduled runs, each stopped in one stage and started again.
+
+    Returns the run log: what each stage of each run wrote, as if nothing had stopped.
+    """
+    store = _store(spark, tables_dir, "interrupted-runs", bronze=False, silver=False)
+    for now, stage in zip(schedule, stops, strict=True):
+        landed = _landed_by(spark, tables_dir, now, schedule)
+        try:
+            layers.run_all_layers(spark, StoppingStore(store.root, stops_in=stage), landed, now)
+        except Stopped:
+            layers.run_all_layers(spark, store, landed, now)
+    return numbered_runs(store.run_log.read_or_empty(spark))
+
+
+def numbered_runs(log: DataFrame) -> DataFrame:
+    """`run` (from 1, by clock), `stage` and `rows_written` of a store's run log."""
+    number = F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("run_at"))  # three rows a run
+    return layers.rows_per_run(log).select(number.alias("run"), "stage", "rows_written")
+
+
 def _full_run(spark: SparkSession, tables_dir: str, now: str | dt.datetime) -> tuple[QuoteStore, layers.RunCounts]:
     store = _store(spark, tables_dir, "full-run")
     counts = layers.run_all_layers(spark, store, read_responses(spark, tables_dir), now)

@@ -3,14 +3,15 @@
 `register_store` creates the schema and one table per layer over the layer's
 folder (`CREATE ... IF NOT EXISTS`, so existing ones are left alone) and
 recovers the partitions written since the last call, after which
-`SELECT ... FROM quotes.silver_quotes` sees every appended day.
+`SELECT ... FROM quotes.silver_quotes` sees every finished append. The tables of
+appended layers have one more column, `batch`, that names a row's append.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from quotewise.sources.tables import Layer, QuoteStore
+from quotewise.sources.tables import BATCH, Layer, QuoteStore
 
 
 def _columns_ddl(layer: Layer) -> str:
@@ -24,14 +25,18 @@ def register_layer(spark: SparkSession, database: str, name: str, layer: Layer)
     """
     table = f"{database}.{name}"
     path = layer.current_path(spark) or layer.path
-    partitioned = f" PARTITIONED BY ({', '.join(layer.partition_by)})" if layer.partition_by else ""
+    levels = () if layer.versioned else (BATCH.name, *layer.partition_by)
+    partitioned = f" PARTITIONED BY ({', '.join(levels)})" if levels else ""
+    batch = "" if layer.versioned else f", `{BATCH.name}` string"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_columns_ddl(layer)}) USING parquet{partitioned} LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({_columns_ddl(layer)}{batch}) USING parquet{partitioned} LOCATION '{path}'"
     )
     if layer.versioned:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    if layer.partition_by:
+    if levels:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        for hidden in layer.hidden_batches(spark):  # forgets the partitions; the table is external, so no file is removed
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BATCH.name} = '{hidden}')")
     spark.sql(f"REFRESH TABLE {table}")
     return table
 

@@ -5,12 +5,18 @@ read-only Parquet paths holding earlier rows of the same layer, such as a
 snapshot delivered by another system. Reading a layer unions them all in the
 layer's column order. Writes report the number of rows written through an
 `Observation`, so counting costs no extra pass.
+
+Every append is a batch, a folder `batch=<id>` inside the layer's. The layers of a
+store share a folder of unfinished batches: a batch named there is left out by
+readers. So what a job appends to several layers under one batch shows up in all
+of them at once, or not at all if the job breaks off (`QuoteStore.batch`).
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from quotewise.config import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from quotewise.config import BRONZE_SCHEMA, GOLD_SCHEMA, RESPONSE_SCHEMA, SILVER_SCHEMA
 
 
 _GLOB = set("*?[{")
@@ -32,8 +38,19 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
     """
     if _GLOB & set(path):
         return None
+    files, hadoop = file_system(spark, path)
+    return files.exists(hadoop)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark resolves `path` to, and the path as it takes it."""
     hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop)
+    return hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop
+
+
+def new_batch_id() -> str:
+    """An id that sorts by time."""
+    return f"{time.time_ns():020d}"
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -69,6 +86,7 @@ class Layer:
     history: tuple[str, ...] = field(default=())
     cluster_by: tuple[str, ...] = ()
     versioned: bool = False
+    unfinished: str | None = None
 
     def current_path(self, spark: SparkSession) -> str | None:
         """The folder that holds the layer's rows now; None before a versioned layer's first."""
@@ -76,15 +94,14 @@ class Layer:
             return self.path
         if not path_exists(spark, self.path):
             return None
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        files, folder = file_system(spark, self.path)
         names = sorted((f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()), reverse=True)
         return next((p for n in names if path_exists(spark, f"{(p := f'{self.path}/{n}')}/_SUCCESS")), None)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All rows of the layer, or None when neither the folder nor any history exists."""
-        parts = [read_parquet_if_exists(spark, p, self.schema) for p in (*self.history, self.current_path(spark)) if p]
-        parts = [p for p in parts if p is not None]
+        parts = [read_parquet_if_exists(spark, p, self.schema) for p in self.history]
+        parts = [p for p in (*parts, self._own_rows(spark)) if p is not None]
         if not parts:
             return None
         out = parts[0]
@@ -92,6 +109,22 @@ class Layer:
             out = out.unionByName(p)
         return out
 
+    def _own_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The rows in the layer's folder, without those of unfinished batches."""
+        path = self.current_path(spark)
+        hidden = [] if self.versioned else self.hidden_batches(spark)
+        if not path or not hidden:
+            return read_parquet_if_exists(spark, path, self.schema) if path else None
+        rows = read_parquet_if_exists(spark, path, T.StructType([*self.schema.fields, BATCH]))
+        return None if rows is None else rows.where(~F.coalesce(F.col(BATCH.name).isin(hidden), F.lit(False))).drop(BATCH.name)
+
+    def hidden_batches(self, spark: SparkSession) -> list[str]:
+        """Ids of the unfinished batches, one for each job that runs now or has broken off."""
+        if not self.unfinished or not path_exists(spark, self.unfinished):
+            return []
+        files, folder = file_system(spark, self.unfinished)
+        return [f.getPath().getName() for f in files.listStatus(folder)]
+
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         df = self.read(spark)
         return df if df is not None else empty_frame(spark, self.schema)
@@ -122,13 +155,16 @@ class Layer:
             return df
         return df.repartitionByRange(*self.partition_by, *self.cluster_by)
 
-    def append(self, df: DataFrame) -> int:
-        """Append rows, partitioned as the layer is; returns the number of rows written."""
-        return _write(self._clustered(df), self.path, "append", self.partition_by)
+    def append(self, df: DataFrame, batch: str | None = None) -> int:
+        """Append rows, partitioned as the layer is; returns the number of rows written.
+
+        Without a `batch`, the rows are one of their own and show up once all are written.
+        """
+        return _write(self._clustered(df), f"{self.path}/{BATCH.name}={batch or new_batch_id()}", "append", self.partition_by)
 
     def replace(self, df: DataFrame) -> int:
         """Make these rows the versioned layer's new version; returns the number of rows written."""
-        return _write(self._clustered(df), f"{self.path}/{time.time_ns():020d}", "errorifexists", self.partition_by)
+        return _write(self._clustered(df), f"{self.path}/{new_batch_id()}", "errorifexists", self.partition_by)
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
@@ -141,6 +177,18 @@ def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) ->
     return int(obs.get["rows"])
 
 
+# The folder level that names the batch of a row; not a column of any layer.
+BATCH = T.StructField("batch", T.StringType())
+
+QUARANTINE_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("reason", T.StringType())])
+RUN_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_at", T.TimestampType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("logged_at", T.TimestampType()),
+    ]
+)
 HANDLED_SCHEMA = T.StructType([T.StructField("response_id", T.LongType())])
 
 # Order of cleaned rows within a date folder: by market, currency and event time.
@@ -155,10 +203,27 @@ class QuoteStore:
     bronze_history: tuple[str, ...] = ()
     silver_history: tuple[str, ...] = ()
 
+    @property
+    def _unfinished(self) -> str:
+        return f"{self.root}/unfinished_batches"
+
+    @contextmanager
+    def batch(self, spark: SparkSession) -> Iterator[str]:
+        """A batch id for appends to several layers, which readers see together when the block ends.
+
+        If the block fails or the job dies, they are never seen. The marker that hides
+        them is then left behind, with the rows.
+        """
+        name = new_batch_id()
+        files, marker = file_system(spark, f"{self._unfinished}/{name}")
+        files.create(marker, False).close()
+        yield name
+        files.delete(marker, False)
+
     @property
     def bronze(self) -> Layer:
         # A raw load is one load day, so its rows need no clustering.
-        return Layer(f"{self.root}/bronze_quotes", BRONZE_SCHEMA, ("load_date",), self.bronze_history)
+        return Layer(f"{self.root}/bronze_quotes", BRONZE_SCHEMA, ("load_date",), self.bronze_history, unfinished=self._unfinished)
 
     @property
     def silver(self) -> Layer:
@@ -168,6 +233,7 @@ class QuoteStore:
             ("fecha",),
             self.silver_history,
             SILVER_CLUSTER,
+            unfinished=self._unfinished,
         )
 
     @property
@@ -177,8 +243,14 @@ class QuoteStore:
     @property
     def handled(self) -> Layer:
         """Ids of the landed responses that earlier raw loads loaded or refused."""
-        return Layer(f"{self.root}/handled_responses", HANDLED_SCHEMA)
+        return Layer(f"{self.root}/handled_responses", HANDLED_SCHEMA, unfinished=self._unfinished)
+
+    @property
+    def quarantine(self) -> Layer:
+        """Refused responses with their bodies and the reason."""
+        return Layer(f"{self.root}/quarantine", QUARANTINE_SCHEMA, ("reason",), unfinished=self._unfinished)
 
     @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def run_log(self) -> Layer:
+        """What each stage of each run wrote, in one row an attempt that finished."""
+        return Layer(f"{self.root}/run_log", RUN_LOG_SCHEMA, unfinished=self._unfinished)

@@ -111,3 +111,36 @@ def test_absent_layers(spark):
     assert store.gold.read(spark).count() == 0
     assert layers.silver_bootstrap(spark, store) == 0
     assert store.silver.read(spark) is None
+
+
+def _layers_of(spark, store):
+    frames = [layer.read_or_empty(spark) for layer in (store.bronze, store.silver, store.gold, store.quarantine, store.handled)]
+    return [rows_of(spark_frame(df), df.columns) for df in frames]
+
+
+@pytest.mark.parametrize("stops", [("bronze", "silver", "gold"), ("gold", "bronze", "silver")])
+def test_stopped_runs_end_like_runs_that_never_stopped(spark, data_root, monkeypatch, stops):
+    tables = f"{data_root}/odd"
+    stores = []
+    monkeypatch.setattr(replay, "_store", lambda *args, **kwargs: stores.append(_store()) or stores[-1])
+    replay.scheduled_runs(spark, tables)
+    log = {(r.run, r.stage): r.rows_written for r in replay.interrupted_runs(spark, tables, stops=stops).collect()}
+    whole, stopped = stores
+    assert _layers_of(spark, whole) == _layers_of(spark, stopped)
+    assert log == {(r.run, r.stage): r.rows_written for r in replay.numbered_runs(whole.run_log.read(spark)).collect()}
+    assert len(log) == 9 and log[3, "gold"] == stopped.gold.read(spark).count()
+    assert sum(n for (_, stage), n in log.items() if stage == "bronze") == stopped.bronze.read(spark).count()
+
+
+def test_a_batch_shows_up_in_all_layers_at_once(spark):
+    store = _store()
+    ids = spark.createDataFrame([(1,), (2,)], "response_id long")
+    store.handled.append(ids)
+    with store.batch(spark) as batch:
+        store.handled.append(ids, batch)
+        assert store.handled.read(spark).count() == 2
+    assert store.handled.read(spark).count() == 4
+    with pytest.raises(ValueError), store.batch(spark) as batch:
+        store.handled.append(ids, batch)
+        raise ValueError("stopped")
+    assert store.handled.read(spark).count() == 4
