@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quotewise.llm.batches import in_small_batches
 from quotewise.llm.ngram_model import NgramModel, count_ngrams, distinct_texts, fit_ngram_model, folded, language_ranges
+from quotewise.llm.packing import text_encoder
 from quotewise.operators.joins import materialize
 
 MIN_WORDS = 50
@@ -154,6 +155,7 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
         model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts.where(inside)))
 
         def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+            text_encoder.cache_clear()  # a worker that packed documents before still holds it
             for texts, languages in batches:
                 rows = [measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)]
                 yield pd.DataFrame(rows, columns=names)
