@@ -300,8 +300,9 @@ def collocations(
     share = [F.col(c).cast("decimal(20,0)") * F.lit(x).cast("decimal(3,0)") for c, x in (("longest_n", 100), ("a", COVERED_PERCENT))]
     kept = kept.where(F.col("longest_n").isNull() | (share[0] < share[1]))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+    # A filter on the plain row number lets every task drop all but its own best rows before the shuffle.
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
 
 def corpus_collocations(spark: SparkSession, tables: str) -> DataFrame:
