@@ -1,15 +1,15 @@
 """Pack documents into training sequences, each with the corpus's mixture of sources.
 
-Every source is a queue of documents. A round credits each queue with its share
-of one sequence, and a queue sends its next documents as soon as its credit
-covers them; what is left over stays as its deficit for the next round. The
-documents in sending order form one stream, cut every `length` tokens, so all
-sequences but the last are full.
-
-A queue's credit after any round follows from its share alone. So the round that
-sends a document is known from the tokens queued up to its end, and prefix sums
-over hash cells and over groups of rounds replace a sequential scheduler: the
-deficits carry across sequences and partitions alike.
+Every source is a queue of documents. Each sequence credits each queue with its
+share of the sequence's tokens; the queue sends that many and carries the
+fraction it could not send as its deficit. Documents are cut where their queue's
+credit ends and go on in the next sequence. So every full sequence holds each
+queue's share to within two tokens.
+
+A queue's credit after any sequence follows from its share alone, so a token's
+place follows from the number of tokens queued before it. Prefix sums over hash
+cells give that number, in place of a sequential scheduler: the deficits carry
+across sequences and partitions alike.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from unicodedata import is_normalized
 
 import numpy as np
@@ -34,9 +35,10 @@ from quotewise.operators.joins import materialize
 LENGTH = 2048
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-# Hash cells a queue is summed in, and rounds summed together.
+# Hash cells a queue is summed in.
 CELLS = 4096
-ROUNDS_PER_GROUP = 4096
+# Tokens of a sequence that a queue gets at least; sources too small for it share a queue.
+MIN_TURN = 16
 # Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 500_000
 END_OF_WORD = b"\xff"
@@ -150,43 +152,82 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
     return in_small_batches(docs).select("doc_id", "source", "text").mapInPandas(encode, schema)
 
 
-def stream_starts(spark: SparkSession, queued: DataFrame, length: int) -> DataFrame:
-    """`row_id` and `begin`, the tokens sent before each document of `queued`.
+class Schedule:
+    """Where the tokens of each queue go, for queues of `sizes` tokens and sequences of `length`.
 
-    `queued` has `row_id`, `source` and `n_tokens`. Queues are in order of the
-    rows' hashes, so a queue's documents are spread over the whole stream.
+    Of the first w sequences, the queues up to one that ends at token e of T hold
+    floor(w * length * e / T) tokens together. The differences are the queues'
+    turns: whole tokens that fill each sequence exactly.
     """
-    rows = queued.withColumn("cell", F.pmod(F.xxhash64("row_id"), F.lit(CELLS)))
-    cells = rows.groupBy("source", "cell").agg(F.sum("n_tokens").alias("cell_tokens"))
-    one, queue = Window.partitionBy(F.lit(0)), Window.partitionBy("source")
-    before = queue.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+
+    def __init__(self, sizes: list[int], length: int):
+        self.ends = [0, *accumulate(sizes)]
+        self.length = length
+
+    def sent(self, sequences: int, end: int) -> int:
+        """Tokens that the queues up to `end` have in the first `sequences` sequences."""
+        total = self.ends[-1]
+        return min(sequences * self.length, total) * end // total
+
+    def turns(self, queue: int, begin: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """The pieces of `n` tokens that have `begin` before them in their queue.
+
+        Yields each piece's start among the `n`, its length, its sequence and its
+        offset there.
+        """
+        low, high = self.ends[queue], self.ends[queue + 1]
+        at, end = begin, begin + n
+        sequence = begin * self.ends[-1] // ((high - low) * self.length)  # the turn before, at the earliest
+        below, above = self.sent(sequence, low), self.sent(sequence, high)
+        while at < end:
+            next_below, next_above = self.sent(sequence + 1, low), self.sent(sequence + 1, high)
+            taken = min(next_above - next_below, end) - at
+            if taken > 0:
+                yield at - begin, taken, sequence, next_below - below + at - (above - below)
+                at += taken
+            sequence, below, above = sequence + 1, next_below, next_above
+
+
+def source_queues(sizes: DataFrame, length: int) -> tuple[list[str | None], list[int]]:
+    """The sources with a queue of their own, and the tokens of each queue.
+
+    `sizes` has `source` and `tokens`. A last queue, if it has tokens, is shared
+    by all other sources; it takes in the smallest source above the limit if they
+    would fall short of a turn together.
+    """
+    total = sizes.agg(F.sum("tokens")).first()[0] or 0
+    large = F.col("tokens") * length >= total * MIN_TURN  # at most length / MIN_TURN sources
+    own = sorted(((r["tokens"], r["source"]) for r in sizes.where(large).collect()), key=lambda q: (-q[0], q[1] or ""))
+    rest = total - sum(n for n, _ in own)
+    if own and 0 < rest * length < total * MIN_TURN:
+        rest += own.pop()[0]
+    return [source for _, source in own], [n for n, _ in own] + [rest] * (rest > 0)
+
+
+def queue_places(spark: SparkSession, rows: DataFrame, own: list[str | None]) -> DataFrame:
+    """`row_id`, `queue` and `begin`, the tokens before each document of `rows` in its queue.
+
+    `rows` has `row_id`, `source` and `n_tokens`; `own` are the sources with a
+    queue of their own. Queues are in order of the rows' hashes, so each source
+    is spread evenly over its queue.
+    """
+    numbers = spark.createDataFrame(list(enumerate(own)), f"queue int, of {dict(rows.dtypes)['source']}")
+    queued = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "row_id",
+        "n_tokens",
+        F.coalesce("queue", F.lit(len(own))).alias("queue"),
+        F.pmod(F.xxhash64("row_id"), F.lit(CELLS)).alias("cell"),
+    )
+    cells = queued.groupBy("queue", "cell").agg(F.sum("n_tokens").alias("cell_tokens"))
+    before = Window.partitionBy("queue").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
     cells, _ = materialize(
         spark,
-        cells.select(
-            F.col("source").alias("of"),
-            F.col("cell").alias("in_cell"),
-            (F.sum("cell_tokens").over(before) - F.col("cell_tokens")).alias("cell_begin"),
-            (F.sum("cell_tokens").over(queue) / F.sum("cell_tokens").over(one) * length).alias("credit"),
-        ),
+        cells.select("queue", "cell", (F.sum("cell_tokens").over(before) - F.col("cell_tokens")).alias("cell_begin")),
         "pack-queues",
     )
-    inside = Window.partitionBy("source", "cell").orderBy("row_id").rowsBetween(Window.unboundedPreceding, 0)
-    sent = (
-        rows.join(cells, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("in_cell")))
-        .withColumn("queue_end", F.col("cell_begin") + F.sum("n_tokens").over(inside))
-        .withColumn("round", F.ceil(F.col("queue_end") / F.col("credit")))
-        .select("row_id", "source", "n_tokens", "queue_end", "round")
-        .withColumn("group", F.floor(F.col("round") / ROUNDS_PER_GROUP))
-    )
-    sent, _ = materialize(spark, sent, "pack-rounds")
-    groups = sent.groupBy("group").agg(F.sum("n_tokens").alias("group_tokens"))
-    earlier = one.orderBy("group").rowsBetween(Window.unboundedPreceding, 0)
-    groups = groups.select(
-        F.col("group").alias("in_group"), (F.sum("group_tokens").over(earlier) - F.col("group_tokens")).alias("group_begin")
-    )
-    order = Window.partitionBy("group").orderBy("round", "source", "queue_end").rowsBetween(Window.unboundedPreceding, 0)
-    return sent.join(groups, F.col("group") == F.col("in_group")).select(
-        "row_id", (F.col("group_begin") + F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("begin")
+    inside = Window.partitionBy("queue", "cell").orderBy("row_id").rowsBetween(Window.unboundedPreceding, 0)
+    return queued.join(cells, ["queue", "cell"]).select(
+        "row_id", "queue", (F.col("cell_begin") + F.sum("n_tokens").over(inside) - F.col("n_tokens")).alias("begin")
     )
 
 
@@ -196,7 +237,9 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
     Returns per piece `doc_id`, `source`, `start` (the document's ids before
     it), `length`, `input_ids` (little-endian unsigned 32-bit), `doc_tokens`,
     `sequence_id` and `offset` in the sequence. Only the last sequence can be
-    short.
+    short. Every other one holds each source's share of the corpus's tokens to
+    within two tokens; only sources with a share below `MIN_TURN` tokens a
+    sequence, which queue together, keep it across sequences.
 
     A NULL or empty text is its end id alone; repeated rows are packed each;
     NULL is a source of its own; other columns are ignored; an empty table gives
@@ -205,21 +248,19 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
     tokens, _ = materialize(
         spark, tokenize(docs, tokenizer, end_id).withColumn("row_id", F.monotonically_increasing_id()), "pack-tokens"
     )
-    starts = stream_starts(spark, tokens.select("row_id", "source", "n_tokens"), length)
+    rows = tokens.select("row_id", "source", "n_tokens")
+    own, sizes = source_queues(rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), length)
+    places, schedule = queue_places(spark, rows, own), Schedule(sizes, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pieces = []
             for row in batch.itertuples(index=False):
                 ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4")
-                at = 0
-                while at < row.n_tokens:
-                    sequence, offset = divmod(row.begin + at, length)
-                    n = min(length - offset, row.n_tokens - at)
+                for at, n, sequence, offset in schedule.turns(row.queue, row.begin, row.n_tokens):
                     pieces.append(
                         (row.doc_id, row.source, at, n, ids[at : at + n].tobytes(), row.n_tokens, sequence, offset)
                     )
-                    at += n
             yield pd.DataFrame(pieces, columns=names)
 
     kinds = dict(docs.dtypes)
@@ -228,7 +269,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
         "doc_tokens long, sequence_id long, offset long"
     )
     names = [part.split()[0] for part in schema.split(", ")]
-    return tokens.join(starts, "row_id").mapInPandas(cut, schema)
+    return tokens.join(places, "row_id").mapInPandas(cut, schema)
 
 
 def packed_pieces(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

@@ -38,12 +38,41 @@ def test_pieces_rebuild_every_document(spark, odd_docs, no_docs, tokenizer):
     assert packing.pack(spark, no_docs, tokenizer).count() == 0
 
 
-def test_windows_keep_the_mixture(spark, tokenizer):
-    rows = [(i, "word " * (5 + i % 11), "big" if i % 4 else "small") for i in range(4000)]
+def test_turns_fill_every_sequence():
+    pick = random.Random(3)
+    for _ in range(50):
+        length, sizes = pick.choice([64, 100]), [pick.randint(900, 9000) for _ in range(pick.randint(1, 6))]
+        schedule, total, taken = packing.Schedule(sizes, length), sum(sizes), {}
+        for queue, size in enumerate(sizes):
+            begin = 0
+            while begin < size:  # documents of 1 to 1500 tokens, back to back
+                n = min(pick.randint(1, pick.choice([5, 1500])), size - begin)
+                pieces = list(schedule.turns(queue, begin, n))
+                assert [p[0] for p in pieces] == [0, *np.cumsum([p[1] for p in pieces])[:-1]]
+                assert sum(p[1] for p in pieces) == n
+                for _, m, sequence, offset in pieces:
+                    for k in range(offset, offset + m):
+                        assert taken.setdefault(sequence * length + k, queue) == queue
+                begin += n
+        assert sorted(taken) == list(range(total))
+        for start in range(0, total - length, length):
+            found = [taken[start + k] for k in range(length)]
+            assert all(abs(found.count(q) - length * size / total) < 2 for q, size in enumerate(sizes))
+
+
+def test_every_window_holds_the_mixture(spark, tokenizer):
+    # 20 sources, documents of 5 to 6000 tokens, and two sources too small for a turn of their own.
+    rows = [(i, "word " * (6000 if i % 97 == 0 else 5 + i % 300), f"s{i % 20}") for i in range(2000)]
+    rows += [(5000, "word " * 40, None), (5001, "word", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    pieces = packing.pack(spark, docs, tokenizer, length=512).toPandas()
-    share = pieces[pieces.source == "small"].groupby("sequence_id").length.sum() / 512
-    assert share.iloc[:-1].between(0.17, 0.33).all()
+    pieces = packing.pack(spark, docs, tokenizer).toPandas()
+    totals = pieces.groupby("source", dropna=False).length.sum()
+    found = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = found.iloc[:-1]
+    assert (pieces.groupby("sequence_id").length.sum().iloc[:-1] == packing.LENGTH).all()
+    smallest = totals.drop("tiny").drop(np.nan).idxmin()  # queues with the tiny sources
+    for source in full.columns.drop(["tiny", smallest]):
+        assert (full[source] - packing.LENGTH * totals[source] / totals.sum()).abs().max() < 2
 
 
 def test_histogram_answers_every_limit(spark, odd_docs, no_docs, tokenizer):
