@@ -37,20 +37,36 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_payload_bytes: int = MIN_PAYLOAD_BYTES) -> DataFrame:
-    """Add `payload` and its `digest` and `bytes` to `pages`, and `response_id`, the page that keeps the payload.
+    """`page_id`, `url`, `digest`, `bytes`, `payload` and `refers_to` of every page's record.
 
     Of pages with equal payloads of at least `min_payload_bytes` bytes, the one
-    with the largest id keeps it; smaller payloads are kept by every page.
+    with the largest id keeps it; smaller payloads are kept by every page. The
+    others are revisits: their `payload` is NULL and `refers_to` is that page.
+    Only headers are grouped by digest. Payloads are matched to the pages that
+    keep them by page, so copies of a frequent page don't meet in one task.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     headed = pages.select("page_id", "url", payload.alias("payload")).select(
-        "*", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").cast("long").alias("bytes")
+        "page_id",
+        "url",
+        base32_sha1(F.col("payload")).alias("digest"),
+        F.octet_length("payload").cast("long").alias("bytes"),
+        "payload",
     )
-    originals = headed.groupBy("digest", "bytes").agg(F.max("page_id").alias("response_id"))
-    shared = originals.select(F.col("digest").alias("of_digest"), F.col("bytes").alias("of_bytes"), "response_id")
-    same = (F.col("digest") == F.col("of_digest")) & (F.col("bytes") == F.col("of_bytes"))
-    kept = F.when(F.col("bytes") >= min_payload_bytes, F.col("response_id")).otherwise(F.col("page_id"))
-    return headed.join(shared, same).select(*headed.columns, kept.alias("response_id"))
+    headers, _ = materialize(pages.sparkSession, headed.drop("payload"), "page-headers")
+    large = headers.where(F.col("bytes") >= min_payload_bytes)
+    kept, _ = materialize(
+        pages.sparkSession, large.groupBy("digest").agg(F.max("page_id").alias("kept_by")), "kept-payloads"
+    )
+    revisits = (
+        large.join(kept, "digest")
+        .where(~F.col("page_id").eqNullSafe(F.col("kept_by")))
+        .select(*headers.columns, F.lit(None).cast("binary").alias("payload"), F.col("kept_by").alias("refers_to"))
+    )
+    keeper = kept.select(F.col("digest").alias("of"), "kept_by")
+    own = (F.col("digest") == F.col("of")) & F.col("page_id").eqNullSafe(F.col("kept_by"))
+    responses = headed.join(keeper, own, "left").where((F.col("bytes") < min_payload_bytes) | F.col("of").isNotNull())
+    return responses.select(*headed.columns, F.lit(None).cast(dict(pages.dtypes)["page_id"]).alias("refers_to")).union(revisits)
 
 
 def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = MIN_PAYLOAD_BYTES) -> None:
@@ -62,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = MIN_PAY
     columns are ignored; an empty table writes no record.
     """
     page = resolve_revisits(pages, min_payload_bytes)
-    revisit = ~F.col("page_id").eqNullSafe(F.col("response_id"))
+    revisit = F.col("payload").isNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(END)
     )
@@ -84,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, min_payload_bytes: int = MIN_PAY
         field("WARC-Date", date),
         field("WARC-Target-URI", url),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-        field("WARC-Refers-To", F.when(revisit, record_uri(F.col("response_id")))),
+        field("WARC-Refers-To", F.when(revisit, record_uri(F.col("refers_to")))),
         field("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         block_bytes,
