@@ -12,3 +12,11 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     """`docs`, with the session's Arrow batches limited to BATCH_BYTES, beside their limit in rows."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return docs
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `docs` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -11,7 +11,7 @@ each pair's machine in a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm.batches import in_small_batches
+from quotewise.llm.batches import in_small_batches, unused_name
 
 # Families of related languages by ISO 639-1 code; a language of no family here is one by itself.
 FAMILIES = {
@@ -36,9 +36,10 @@ FAMILIES = {
     "dravidian": "ta te kn ml",
     "austronesian": "id ms jv tl mg",
 }
-# Documents a language is learnt from, about; and languages learnt, the most frequent first.
-SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 200
+# Documents that each side of a pair is learnt from, about.
+SAMPLE_PER_CLASS = 1000
+# Languages without a family above are grouped by this many, so that the pairs stay few.
+GROUP_SIZE = 16
 LOG_FEATURES = 13
 STEPS = 200
 PENALTY = 1e-3
@@ -136,33 +137,47 @@ class LanguageModel:
         return names, scores
 
 
-def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on `text` and `lang` of `labelled`, with about `sample_per_language` documents of each language.
-
-    Rows without a text or language teach nothing. The sample depends on
-    `doc_id` alone.
-    """
-    usable = labelled.where("lang is not null and text is not null and doc_id is not null")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+def language_families(langs: Iterable[str]) -> dict[str, list[str]]:
+    """Every language in its family; those of no known family in groups, by code."""
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
     families: dict[str, list[str]] = {}
-    for lang in sorted(sizes):
-        families.setdefault(f"family {family_of.get(lang, lang)}", []).append(lang)
-    pairs = [(a, b, [*families[a], *families[b]], families[a]) for a, b in combinations(sorted(families), 2)]
-    pairs += [(a, b, [a, b], [a]) for langs in families.values() for a, b in combinations(langs, 2)]
+    others = 0
+    for lang in sorted(langs):
+        if lang in family_of:
+            name = family_of[lang]
+        else:
+            name, others = f"group {others // GROUP_SIZE}", others + 1
+        families.setdefault(f"family {name}", []).append(lang)
+    return families
+
+
+def learn_languages(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> LanguageModel:
+    """Fit a model on `text` and `lang` of `labelled`, with every language that it has.
+
+    Each machine learns from about `sample_per_class` documents a side, shared
+    among the languages of a family. Rows without a text or language teach
+    nothing. The sample depends on `doc_id` alone.
+    """
+    usable = labelled.where("lang is not null and text is not null and doc_id is not null")
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    families = language_families(sizes)
+    pairs = [(a, b, families[a], families[b]) for a, b in combinations(sorted(families), 2)]
+    pairs += [(a, b, [a], [b]) for langs in families.values() for a, b in combinations(langs, 2)]
     if not pairs:
         return LanguageModel(families, {})
-    taking_part = {lang: [i for i, p in enumerate(pairs) if lang in p[2]] for lang in sizes}
-    known = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(min(1.0, sample_per_language / n)))])
-    of_pairs = F.create_map(*[x for lang, ps in taking_part.items() for x in (F.lit(lang), F.array(*map(F.lit, ps)))])
-    drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000)) < known[F.col("lang")] * 1_000_000
+    parts = [
+        (lang, i, sample_per_class / len(side) / sizes[lang]) for i, p in enumerate(pairs) for side in p[2:] for lang in side
+    ]
+    spark = labelled.sparkSession
+    shares = F.broadcast(spark.createDataFrame(parts, "lang string, pair int, share double"))  # a row a language and pair
+    drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
 
     def fit(key: tuple[int], docs: pd.DataFrame) -> pd.DataFrame:
         docs = docs.sort_values(["doc_id", "text"])  # the same rows give the same weights
-        weights, offset = fit_pair(docs["text"].tolist(), docs["lang"].isin(pairs[key[0]][3]).to_numpy())
+        weights, offset = fit_pair(docs["text"].tolist(), docs["lang"].isin(pairs[key[0]][2]).to_numpy())
         return pd.DataFrame([(key[0], weights.astype("<f4").tobytes(), offset)], columns=["pair", "weights", "offset"])
 
-    sample = usable.where(drawn).select("doc_id", "text", "lang", F.explode(of_pairs[F.col("lang")]).alias("pair"))
+    sample = usable.select("doc_id", "text", "lang").join(shares, "lang").where(drawn)
     fitted = sample.groupBy("pair").applyInPandas(fit, "pair int, weights binary, offset double").collect()
     machines = {pairs[r["pair"]][:2]: (np.frombuffer(r["weights"], "<f4"), r["offset"]) for r in fitted}
     blank = np.zeros(1 << LOG_FEATURES, dtype=np.float32), 0.0  # where the draw left a pair without documents
@@ -186,8 +201,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"name": [n for p in parts for n in p[0]], "score": [s for p in parts for s in p[1]]})
 
     found = F.pandas_udf(predict, "name string, score double")("text")
-    return kept.withColumn("_found", found).select(
-        *kept.columns, F.col("_found.name").alias("lang_pred"), F.col("_found.score").alias("score")
+    named = unused_name(docs, "named")
+    return kept.withColumn(named, found).select(
+        *kept.columns, F.col(named)["name"].alias("lang_pred"), F.col(named)["score"].alias("score")
     )
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm.batches import in_small_batches
+from quotewise.llm.batches import in_small_batches, unused_name
 from quotewise.operators.joins import materialize
 
 MIN_DOCUMENTS = 10
@@ -142,10 +142,11 @@ def drop_shared_lines(
 
     kind = dict(docs.dtypes)["doc_id"]
     named = F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit("")))
-    keyed = docs.drop("n_lines", "n_dropped").withColumn("row_key", F.unhex(F.md5(named)))
+    row_key, gone = unused_name(docs, "row_key"), unused_name(docs, "lost")
+    keyed = docs.drop("n_lines", "n_dropped").withColumn(row_key, F.unhex(F.md5(named)))
     found, _ = materialize(
         spark,
-        keyed.select("row_key", "doc_id", "text").mapInPandas(
+        keyed.select(F.col(row_key).alias("row_key"), "doc_id", "text").mapInPandas(
             suspects, f"row_key binary, doc_id {kind}, line long, key binary, first boolean"
         ),
         "suspected-lines",
@@ -158,24 +159,24 @@ def drop_shared_lines(
     lost = found.join(common, "key")
     if keep_first:
         lost = lost.where(~F.struct("doc_id", "line").eqNullSafe(F.col("origin")))
-    lost = lost.groupBy("row_key").agg(F.collect_set("line").alias("lost"))
+    lost = lost.groupBy(F.col("row_key").alias(row_key)).agg(F.collect_set("line").alias(gone))
 
     def cut(text: pd.Series, lost: pd.Series) -> pd.Series:
         kept = []
-        for t, gone in zip(text, lost, strict=True):
-            drop = set() if gone is None else set(gone)
+        for t, lines in zip(text, lost, strict=True):
+            drop = set() if lines is None else set(lines)
             kept.append("\n".join([line for i, line in enumerate(t.split("\n")) if i not in drop]) if drop else None)
         return pd.Series(kept, dtype=object)
 
     whole = F.coalesce("text", F.lit(""))
-    to_cut = F.when(F.col("lost").isNotNull(), whole)  # only these texts go to Python
-    remaining = F.coalesce(F.pandas_udf(cut, "string")(to_cut, F.col("lost")), whole)
+    to_cut = F.when(F.col(gone).isNotNull(), whole)  # only these texts go to Python
+    remaining = F.coalesce(F.pandas_udf(cut, "string")(to_cut, F.col(gone)), whole)
     return (
-        keyed.join(lost, "row_key", "left")
+        keyed.join(lost, row_key, "left")
         .withColumn("n_lines", (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("long"))
-        .withColumn("n_dropped", F.when(F.col("lost").isNull(), 0).otherwise(F.size("lost")).cast("long"))
+        .withColumn("n_dropped", F.when(F.col(gone).isNull(), 0).otherwise(F.size(gone)).cast("long"))
         .withColumn("text", remaining)
-        .drop("row_key", "lost")
+        .drop(row_key, gone)
     )
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm.batches import in_small_batches
+from quotewise.llm.batches import in_small_batches, unused_name
 
 # Labelled and unlabelled documents that are learnt from, about.
 LABELLED_ROWS = 4000
@@ -177,10 +177,11 @@ def score_documents(docs: DataFrame, model: TwoViews | None) -> DataFrame:
             rows = pd.DataFrame({"text": text, "source": source, "lang": lang})
             yield pd.concat([model.score(rows.iloc[at : at + 500]) for at in range(0, len(rows), 500)] or [model.score(rows)])
 
+    scores = unused_name(docs, "scores")
     found = F.pandas_udf(score, ", ".join(f"{c} double" for c in added))("text", "source", "lang")
     empty = F.coalesce(F.length("text"), F.lit(0)) == 0
-    scores = [F.when(empty, 0.0).otherwise(F.col("_found").getField(c)).alias(c) for c in added]
-    return kept.withColumn("_found", found).select(*kept.columns, *scores)
+    filled = [F.when(empty, 0.0).otherwise(F.col(scores).getField(c)).alias(c) for c in added]
+    return kept.withColumn(scores, found).select(*kept.columns, *filled)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm.batches import in_small_batches
+from quotewise.llm.batches import in_small_batches, unused_name
 from quotewise.llm.components import components
 from quotewise.operators.joins import materialize
 
@@ -225,8 +225,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, **options) ->
     unless they are near-duplicates of one that has an id.
     """
     kept = near_duplicates(spark, docs, **options).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept_id = unused_name(docs, "kept_id")
+    ids = kept.select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:

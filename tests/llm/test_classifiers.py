@@ -26,6 +26,23 @@ def test_languages_of_odd_rows(spark, odd_docs, no_docs):
     assert language.identify_languages(no_docs, nothing).count() == 0
 
 
+def test_every_language_has_a_family():
+    codes = [f"x{n}" for n in range(201)] + ["en", "de", "fr"]
+    families = language.language_families(codes)
+    assert sorted(sum(families.values(), [])) == sorted(codes)
+    assert ["de", "en"] in families.values() and max(map(len, families.values())) <= language.GROUP_SIZE
+
+
+def test_predictions_leave_other_columns(spark, odd_docs):
+    """Columns named like those that the classifiers use inside keep their values."""
+    docs = odd_docs.withColumns({"named": F.lit("a"), "scores": F.lit("b")})
+    found = language.identify_languages(docs, language.learn_languages(docs))
+    labels = spark.createDataFrame([(1, 1), (5, 0)], "doc_id long, quality int")
+    scored = quality_classifier.score_documents(docs, quality_classifier.learn_quality(docs, labels))
+    for rows in (found, scored):
+        assert {(r.named, r.scores) for r in rows.collect()} == {("a", "b")}
+
+
 def slow_measures(text):
     text, word = text or "", r"[^\x20\x09-\x0D]+"
     words, windows, seen, repeated = re.findall(word, text), {}, set(), 0

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quotewise.llm import components, line_dedup, simhash
 
@@ -98,3 +99,11 @@ def test_merged_filters_know_keys_met_in_two_parts():
     twice = line_dedup.merge(np.stack([p.once for p in parts]), np.stack([p.twice for p in parts]))[1]
     at = line_dedup.probes([b"a", b"b", b"c", b"d"], 16)
     assert ((twice[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0).tolist() == [False, True, True, False]
+
+
+def test_other_columns_stay(spark, odd_docs):
+    """Columns named like those that the operators use inside keep their values."""
+    names = ["lost", "row_key", "kept_id"]
+    docs = odd_docs.withColumns({c: F.lit(c) for c in names})
+    for found in (line_dedup.drop_shared_lines(spark, docs, 2), simhash.without_near_duplicates(spark, docs)):
+        assert {tuple(r) for r in found.select(names).collect()} == {tuple(names)}
