@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.config import QUOTE_KEY, SILVER_SCHEMA, SNAPSHOT_KEY, SNAPSHOT_ORDER
-from quotewise.functions import last_by_key
+from quotewise.config import LOCAL_ZONE, QUOTE_KEY, SILVER_SCHEMA, SNAPSHOT_KEY, SNAPSHOT_ORDER
+from quotewise.functions import last_by_key, local_date
 from quotewise.operators.joins import null_safe_on
 
 
@@ -96,6 +96,17 @@ def suppressed_rows(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
     return batch.join(snap, _repeat_condition(batch, snap), "left_semi")
 
 
+def stored_on_dates_of(silver: DataFrame, quotes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Stored cleaned rows of the local dates that `quotes` have events on.
+
+    Equal quote keys have equal event times and so the same date. The dates, one
+    value a calendar day, are literals: a partition filter on the layer.
+    """
+    dates = [r["fecha"] for r in quotes.select(local_date("fechaActualizacion", zone).alias("fecha")).distinct().collect()]
+    undated = F.col("fecha").isNull() if None in dates else F.lit(False)
+    return silver.where(F.col("fecha").isin([d for d in dates if d is not None]) | undated)
+
+
 def merge_new_quotes(cleaned: DataFrame, silver: DataFrame | None) -> DataFrame:
     """Cleaned rows whose quote key (NULL matching NULL) the cleaned layer lacks."""
     if silver is None:

@@ -62,7 +62,6 @@ def inside_days(metrics: DataFrame, days: DataFrame) -> DataFrame:
     return metrics.join(touched, null_safe_on(metrics, touched, MARKET_DAY, "_d_"), "left_semi")
 
 
-def outside_days(metrics: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored metrics of the market-days that are not touched."""
-    touched = days.where("touched")
-    return metrics.join(touched, null_safe_on(metrics, touched, MARKET_DAY, "_d_"), "left_anti")
+def touched_keys(days: DataFrame) -> DataFrame:
+    """Market and date of the touched market-days."""
+    return days.where("touched").select(*[F.col(f"_d_{c}").alias(c) for c in MARKET_DAY])

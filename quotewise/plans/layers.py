@@ -22,11 +22,12 @@ from quotewise.operators.incremental import (
     incremental_scan,
     latest_quote_today,
     merge_new_quotes,
+    stored_on_dates_of,
     suppress_unchanged,
     suppressed_rows,
 )
 from quotewise.operators.joins import checked_broadcast, materialize, temporary_tables
-from quotewise.operators.market_days import metrics_of_days, outside_days, touched_market_days
+from quotewise.operators.market_days import metrics_of_days, touched_keys, touched_market_days
 from quotewise.operators.metrics import gold_metrics
 from quotewise.session import pin_utc
 from quotewise.sources.responses import accepted, judge_responses, quotes_of, refused
@@ -231,12 +232,21 @@ def append_refreshed(
     return kept, rows
 
 
-def merge_into_silver(spark: SparkSession, store: QuoteStore, zone: str = LOCAL_ZONE) -> int:
-    """Idempotent load: insert cleaned raw quotes whose key the cleaned layer lacks."""
+def merge_into_silver(
+    spark: SparkSession, store: QuoteStore, zone: str = LOCAL_ZONE, loaded_from: dt.date | None = None
+) -> int:
+    """Idempotent load: insert cleaned raw quotes whose key the cleaned layer lacks.
+
+    With `loaded_from`, only raw rows loaded on that day or later are merged, and
+    only the cleaned layer's folders of their local dates are read.
+    """
     pin_utc(spark)
-    cleaned = clean_quotes(store.bronze.read_or_empty(spark), zone)
+    bronze, silver = store.bronze.read_or_empty(spark), store.silver.read(spark)
+    if loaded_from is not None:
+        bronze = bronze.where(F.col("load_date") >= F.lit(loaded_from))
+        silver = silver if silver is None else stored_on_dates_of(silver, bronze, zone)
     with temporary_tables(spark):
-        batch, rows = materialize(spark, merge_new_quotes(cleaned, store.silver.read(spark)), "merge-batch")
+        batch, rows = materialize(spark, merge_new_quotes(clean_quotes(bronze, zone), silver), "merge-batch")
         return store.silver.append(batch) if rows else 0
 
 
@@ -267,16 +277,15 @@ def gold_update(
 ) -> int:
     """Bring the metrics up to date with the cleaned rows `appended` since they were built.
 
-    Only the market-days that those rows touch are computed again; the other
-    stored metrics are copied as they are. Returns the rows computed.
+    Only the market-days that those rows touch are computed and written again.
+    The old metrics stay readable until then. Returns the rows written.
     """
     pin_utc(spark)
     with temporary_tables(spark):
-        days = touched_market_days(spark, store.silver.read_or_empty(spark), appended, benchmark)
-        fresh, rows = materialize(spark, metrics_of_days(store.silver.read_or_empty(spark), days, benchmark), "fresh-metrics")
-        untouched = outside_days(store.gold.read_or_empty(spark), days)
+        silver = store.silver.read_or_empty(spark)
+        days = touched_market_days(spark, silver, appended, benchmark)
         with store.batch(spark) as batch:
-            store.gold.replace(untouched.unionByName(fresh))
+            rows = store.gold.update(metrics_of_days(silver, days, benchmark), touched_keys(days))
             log_stage(spark, store, "gold", rows, parse_instant(now), batch)
     return rows
 

@@ -21,10 +21,11 @@ def _columns_ddl(layer: Layer) -> str:
 def register_layer(spark: SparkSession, database: str, name: str, layer: Layer) -> str:
     """Create (if absent) a Parquet table over the layer's folder; returns its name.
 
-    The table of a versioned layer is pointed to the version that is newest now.
+    The table of a versioned layer is pointed to the version that is newest now,
+    after its updates are merged into one.
     """
     table = f"{database}.{name}"
-    path = layer.current_path(spark) or layer.path
+    path = (layer.merge_updates(spark) if layer.versioned else None) or layer.path
     levels = () if layer.versioned else (BATCH.name, *layer.partition_by)
     partitioned = f" PARTITIONED BY ({', '.join(levels)})" if levels else ""
     batch = "" if layer.versioned else f", `{BATCH.name}` string"

@@ -18,8 +18,9 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -28,6 +29,8 @@ from quotewise.config import BRONZE_SCHEMA, GOLD_SCHEMA, RESPONSE_SCHEMA, SILVER
 
 
 _GLOB = set("*?[{")
+# Updates of a versioned layer that readers put together before they are merged.
+MERGED_UPDATES = 24
 
 
 def path_exists(spark: SparkSession, path: str) -> bool | None:
@@ -74,10 +77,12 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 class Layer:
     """One table: the folder written by jobs plus read-only history paths.
 
-    A `versioned` layer is only ever replaced as a whole. Each replacement is a
-    new folder inside the layer's, and readers take the newest complete one, so
-    the old rows stay readable until the new ones are all written, and after a
-    failure. Earlier versions are left for the owner of the storage to remove.
+    A `versioned` layer is replaced as a whole, or updated where some keys have
+    new rows. Either is a new folder inside the layer's, a version. Readers take
+    the newest complete replacement and the updates since, so the old rows stay
+    readable until the new ones are all written, and after a failure. Versions
+    before that replacement are left for the owner of the storage to remove
+    (`obsolete_folders`).
     """
 
     path: str
@@ -88,15 +93,47 @@ class Layer:
     versioned: bool = False
     unfinished: str | None = None
 
-    def current_path(self, spark: SparkSession) -> str | None:
-        """The folder that holds the layer's rows now; None before a versioned layer's first."""
-        if not self.versioned:
-            return self.path
-        if not path_exists(spark, self.path):
-            return None
-        files, folder = file_system(spark, self.path)
-        names = sorted((f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory()), reverse=True)
-        return next((p for n in names if path_exists(spark, f"{(p := f'{self.path}/{n}')}/_SUCCESS")), None)
+    @property
+    def _replaced(self) -> str:
+        """The folder that holds, for every update, the keys whose earlier rows it replaces."""
+        return f"{self.path}_replaced_keys"
+
+    def versions(self, spark: SparkSession) -> list[str]:
+        """The versions that make up a versioned layer now: a replacement, then the updates since."""
+        current: list[str] = []
+        for name in reversed(_folders(spark, self.path)):
+            if path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                current.insert(0, name)
+                if not path_exists(spark, f"{self._replaced}/{name}"):
+                    break
+        return current
+
+    def obsolete_folders(self, spark: SparkSession) -> list[str]:
+        """Folders of a versioned layer that no reader opens from now on.
+
+        They can be removed once the jobs that began before the newest replacement have ended.
+        """
+        current = self.versions(spark)
+        places = [(place, name) for place in (self.path, self._replaced) for name in _folders(spark, place)]
+        return [f"{place}/{name}" for place, name in places if current and name < current[0]]
+
+    def _current_version(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of a versioned layer, each update's in place of the earlier ones with its keys."""
+        current = self.versions(spark)
+        parts = [spark.read.schema(self.schema).parquet(f"{self.path}/{v}").withColumn("_version", F.lit(v)) for v in current]
+        if len(parts) < 2:
+            return parts[0].drop("_version") if parts else None
+        updates = [v for v in current if path_exists(spark, f"{self._replaced}/{v}")]
+        keys = reduce(
+            DataFrame.unionByName,
+            [spark.read.parquet(f"{self._replaced}/{v}").withColumn("_since", F.lit(v)) for v in updates],
+        )
+        names = [c for c in keys.columns if c != "_since"]
+        newest = keys.groupBy(*[F.col(c).alias(f"_k_{c}") for c in names]).agg(F.max("_since").alias("_since"))
+        rows = reduce(DataFrame.unionByName, parts)
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in names])
+        outdated = same & (F.col("_version") < F.col("_since"))
+        return rows.join(newest, outdated, "left_anti").drop("_version")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All rows of the layer, or None when neither the folder nor any history exists."""
@@ -111,11 +148,12 @@ class Layer:
 
     def _own_rows(self, spark: SparkSession) -> DataFrame | None:
         """The rows in the layer's folder, without those of unfinished batches."""
-        path = self.current_path(spark)
-        hidden = [] if self.versioned else self.hidden_batches(spark)
-        if not path or not hidden:
-            return read_parquet_if_exists(spark, path, self.schema) if path else None
-        rows = read_parquet_if_exists(spark, path, T.StructType([*self.schema.fields, BATCH]))
+        if self.versioned:
+            return self._current_version(spark)
+        hidden = self.hidden_batches(spark)
+        if not hidden:
+            return read_parquet_if_exists(spark, self.path, self.schema)
+        rows = read_parquet_if_exists(spark, self.path, T.StructType([*self.schema.fields, BATCH]))
         return None if rows is None else rows.where(~F.coalesce(F.col(BATCH.name).isin(hidden), F.lit(False))).drop(BATCH.name)
 
     def hidden_batches(self, spark: SparkSession) -> list[str]:
@@ -166,6 +204,34 @@ class Layer:
         """Make these rows the versioned layer's new version; returns the number of rows written."""
         return _write(self._clustered(df), f"{self.path}/{new_batch_id()}", "errorifexists", self.partition_by)
 
+    def update(self, df: DataFrame, keys: DataFrame) -> int:
+        """Put these rows in place of a versioned layer's rows with the same `keys`; returns the number of rows written.
+
+        `keys` has some columns of the layer, NULL matching NULL, the same ones in
+        every update. Nothing else is written again. After MERGED_UPDATES updates,
+        the layer is first written as one version, so that reading stays fast.
+        """
+        if len(self.versions(df.sparkSession)) > MERGED_UPDATES:
+            self.merge_updates(df.sparkSession)
+        version = new_batch_id()
+        keys.write.parquet(f"{self._replaced}/{version}")
+        return _write(self._clustered(df), f"{self.path}/{version}", "errorifexists", self.partition_by)
+
+    def merge_updates(self, spark: SparkSession) -> str | None:
+        """Write a versioned layer with updates as one version; returns the folder of its rows, None if it has none."""
+        if len(self.versions(spark)) > 1:
+            self.replace(self._current_version(spark))
+        current = self.versions(spark)
+        return f"{self.path}/{current[0]}" if current else None
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`, in order; none if it is absent."""
+    if not path_exists(spark, path):
+        return []
+    files, folder = file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(folder) if f.isDirectory())
+
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> int:
     obs = Observation()

@@ -2,14 +2,18 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotewise.config import RESPONSE_SCHEMA
+from quotewise.operators.incremental import stored_on_dates_of
 from quotewise.plans import layers, replay
+from quotewise.sources import tables
 from quotewise.sources.tables import QuoteStore
 from tests.oracle import load_sql, rows_of, spark_frame
 
@@ -81,6 +85,47 @@ def test_metrics_update_equals_rebuild(spark, data_root):
     assert rows_of(updated, list(updated.columns)) == rows_of(rebuilt, list(updated.columns))
 
 
+def test_updates_write_only_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_UPDATES", 3)
+    layer = tables.Layer(_store().root + "/metrics", StructType.fromDDL("market string, day int, price int"), versioned=True)
+
+    def frame(*rows):
+        return spark.createDataFrame(rows, "market string, day int, price int")
+
+    def stored():
+        return sorted(map(tuple, layer.read(spark).collect()), key=str)
+
+    layer.replace(frame(("a", 1, 10), ("a", 2, 20), (None, 1, 30), (None, None, 40)))
+    assert layer.update(frame(("a", 1, 11), ("b", 1, 50)), frame(("a", 1, 0), ("b", 1, 0)).select("market", "day")) == 2
+    layer.update(frame((None, 1, 31)), frame((None, 1, 0), (None, None, 0)).select("market", "day"))  # one key has no new row
+    expected = sorted([("a", 1, 11), ("a", 2, 20), ("b", 1, 50), (None, 1, 31)], key=str)
+    assert stored() == expected and len(layer.versions(spark)) == 3 and layer.obsolete_folders(spark) == []
+    broken = frame(("a", 2, 0)).withColumn("price", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        layer.update(broken, frame(("a", 2, 0)).select("market", "day"))
+    assert stored() == expected
+    for price in range(3):  # the last of them finds too many updates and merges them first
+        layer.update(frame(("a", 1, price)), frame(("a", 1, 0)).select("market", "day"))
+    assert stored() == sorted([("a", 1, 2), *expected[1:]], key=str)
+    assert len(layer.versions(spark)) < 4 and len(layer.obsolete_folders(spark)) > 4
+    files = layer.read(spark).inputFiles()
+    assert not [f for f in files for folder in layer.obsolete_folders(spark) if f"{folder}/" in f]
+
+
+def test_merge_of_recent_loads_reads_their_dates_only(spark):
+    store = _store()
+    old = [(1, 200, "blue", 1000, "2024-03-10T12:00:00Z")]
+    layers.run_all_layers(spark, store, _responses(spark, *old), "2024-03-10T13:00:00Z")
+    new = [(2, 200, "blue", 1000, "2024-03-13T12:00:00Z"), (3, 200, "blue", 1000, "2024-03-10T12:00:00Z")]
+    layers.bronze_load(spark, store, _responses(spark, *new), "2024-03-13T13:00:00Z")
+    only_new = store.bronze.read(spark).where("fechaActualizacion > '2024-03-12'")
+    read = stored_on_dates_of(store.silver.read(spark), only_new)
+    assert re.search(r"PartitionFilters: \[[^\]]*fecha", read._jdf.queryExecution().toString()) and read.count() == 0
+    assert layers.merge_into_silver(spark, store, loaded_from=dt.date(2024, 3, 14)) == 0
+    assert layers.merge_into_silver(spark, store, loaded_from=dt.date(2024, 3, 13)) == 1
+    assert layers.merge_into_silver(spark, store) == 0
+
+
 def test_failed_rebuild_leaves_the_old_metrics(spark, data_root):
     store = QuoteStore(_store().root, silver_history=(f"{data_root}/sf0.001/silver_quotes.parquet",))
     assert store.gold.read(spark) is None
