@@ -256,11 +256,10 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = LEN
         for batch in batches:
             pieces = []
             for row in batch.itertuples(index=False):
-                ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4")
+                ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4").tobytes()
                 for at, n, sequence, offset in schedule.turns(row.queue, row.begin, row.n_tokens):
-                    pieces.append(
-                        (row.doc_id, row.source, at, n, ids[at : at + n].tobytes(), row.n_tokens, sequence, offset)
-                    )
+                    piece = ids[4 * at : 4 * (at + n)]
+                    pieces.append((row.doc_id, row.source, at, n, piece, row.n_tokens, sequence, offset))
             yield pd.DataFrame(pieces, columns=names)
 
     kinds = dict(docs.dtypes)
