@@ -223,3 +223,33 @@ def test_streams_pass_on_loads_of_any_lateness(spark, operator):
     for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
         found = _stream_files(spark, operator, folder, source)
         assert sorted(r.tipo_dolar for r in found) == sorted(late)
+
+
+def test_a_day_of_many_series_has_few_states(spark):
+    folder = tempfile.mkdtemp(prefix="changes-many-")
+    load, event = dt.datetime(2024, 3, 1, 12, 0), dt.datetime(2024, 3, 1, 14, 0, tzinfo=dt.timezone.utc)
+    hour = dt.timedelta(hours=1)
+    source = _log_in_files(spark, folder, [[(f"m{n}", event + k * hour, load + k * hour) for n in range(300)] for k in range(2)])
+    raw = refresh.read_raw_stream(spark, source, max_files_per_trigger=1)
+    changes = stateful.stream_changes_only(clean_without_dedup(raw)).writeStream.format("parquet")
+    query = changes.option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start(f"{folder}/out")
+    query.awaitTermination()
+    found = spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/out").collect()
+    assert sorted(r.tipo_dolar for r in found) == sorted(f"m{n}" for n in range(300))
+    assert {r.fechaActualizacion.hour for r in found} == {found[0].fechaActualizacion.hour}
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= stateful.DAY_GROUPS
+
+
+def test_changes_only_is_the_same_over_many_batches(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="changes-batches-")
+    bronze = replay.read_bronze(spark, f"{data_root}/odd")
+    days = [r.load_date for r in bronze.select("load_date").sort("load_date").collect()]
+    first, second = days[len(days) // 3], days[2 * len(days) // 3]
+    day = F.col("load_date")
+    for n, part in enumerate([day <= first, (day > first) & (day <= second), day > second]):
+        bronze.where(part).coalesce(1).write.parquet(f"{folder}/in/{n}")
+    _stream_files(spark, stateful.stream_changes_only, folder, f"{folder}/in/*")
+    found = spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/out").toPandas()
+    expected = _changes_only_by_hand(clean_quotes(bronze).toPandas())
+    cols = SILVER_SCHEMA.fieldNames()
+    assert _key_rows(found, cols) == _key_rows(expected, cols)
