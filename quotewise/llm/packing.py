@@ -42,6 +42,8 @@ MIN_TURN = 16
 # Distinct words whose ids a Python worker remembers.
 KNOWN_WORDS = 500_000
 END_OF_WORD = b"\xff"
+# Marks that may follow a word. An apostrophe can begin a token with the letters after it.
+FINAL_MARKS = ".,:;!?#$%&*"
 
 
 class TextEncoder:
@@ -58,9 +60,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = id_width(self.tokenizer.get_vocab_size())
         self.known: dict[str, bytes] = {}
-        whole, *parts = self.ids(["a b\nc, dé.  1", "a", "b", "c", ",", "dé", ".", "", "1"])
+        whole, *parts = self.ids([f"a b\nc, dé.  1 e{FINAL_MARKS}", "a", "b", "c", ",", "dé", ".", "", "1", "e", FINAL_MARKS])
         self.by_word = whole == b"".join(parts)
-        self.marks = dict(zip(",.", self.ids([",", "."]), strict=True))
         self.merge_word = word_merger(json.loads(self.tokenizer.to_str())["model"]) if self.by_word else None
         upper, lower = self.ids(["AB Cd", "ab cd"])
         self.lower_case = upper == lower
@@ -72,20 +73,38 @@ class TextEncoder:
     def learn(self, words: set[str]) -> None:
         """Remember new words.
 
-        A letter and a final comma or full stop are encoded apart in any case, so
-        only the stem is encoded. Lower-case stems need just the vocabulary's merges.
+        Letters and the marks after them are encoded apart in any case, so each is
+        encoded once. Lower-case letters need just the vocabulary's merges.
         """
         known, merge, code = self.known, self.merge_word, "H" if self.width == 2 else "I"
-        marked = [w for w in words if w.endswith((",", ".")) and w[-2:-1].isalpha()]
-        others = []
-        for w in words.difference(marked).union([w[:-1] for w in marked]).difference(known):
-            if merge and w.isalpha() and w.islower() and (w.isascii() or is_normalized("NFC", w)):
-                known[w] = array(code, merge(w.encode() + END_OF_WORD)).tobytes()
+        marked, others = [], set()
+        for w in words:
+            stem = w.rstrip(FINAL_MARKS)
+            letters = stem.isalpha()
+            if letters and len(stem) < len(w):
+                mark = w[len(stem) :]
+                marked.append((w, stem, mark))
+                if mark not in known:
+                    others.add(mark)
+                if stem in known:
+                    continue
             else:
-                others.append(w)
-        known.update(zip(others, self.ids(others), strict=True))
-        for w in marked:
-            known[w] = known[w[:-1]] + self.marks[w[-1]]
+                stem = w
+            if merge and letters and (lower := self.lowered(stem)):
+                known[stem] = array(code, merge(lower.encode() + END_OF_WORD)).tobytes()
+            else:
+                others.add(stem)
+        rest = list(others)
+        known.update(zip(rest, self.ids(rest), strict=True))
+        for w, stem, mark in marked:
+            known[w] = known[stem] + known[mark]
+
+    def lowered(self, letters: str) -> str | None:
+        """The letters as the vocabulary's merges take them, or None if only the tokenizer can tell."""
+        if letters.islower() and (letters.isascii() or is_normalized("NFC", letters)):
+            return letters
+        # Up to here, each letter is composed and has one lower-case letter, wherever it stands.
+        return letters.lower() if self.lower_case and max(letters) < "\u0130" else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:

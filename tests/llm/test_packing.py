@@ -22,6 +22,19 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     assert encoder.encode(texts) == encoder.ids(texts)
 
 
+def test_words_with_marks_and_capitals_are_put_together(tokenizer):
+    encoder = packing.TextEncoder(tokenizer)
+    # Made-up words: each is letters, then marks.
+    words = ["Été", "Été$$$", "ÀB.%%%", "word&&&", "Word,***", "x!!", "Straße?", "Ángel:;", "µ", "ªb#"]
+    hard = ["İx$$", "ΑΣ", "ΑΣ.", "e\u0301a!", "E\u0301", "don't.", "a.'s", "1$$", "a1.", "<|endoftext|>.", "a<|endoftext|>", "$$$", "Ā"]
+    texts = [*words, *hard, " ".join(words + hard)]
+    expected = encoder.ids(texts)
+    asked = []
+    encoder.ids = lambda some, ids=encoder.ids: (asked.extend(some), ids(some))[1]
+    assert encoder.encode(texts) == expected
+    assert not {w for w in asked if w[0].isalpha()} & set(words)
+
+
 def test_pieces_rebuild_every_document(spark, odd_docs, no_docs, tokenizer):
     length = 64
     pieces = packing.pack(spark, odd_docs, tokenizer, length=length).toPandas()
