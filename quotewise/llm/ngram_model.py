@@ -25,6 +25,8 @@ ORDER = 4
 # Distinct n-grams up to which languages share a model (12 bytes each); a larger language has its own.
 MODEL_GRAMS = 16_000_000
 MIN_DOCUMENTS = 2
+# N-grams of single texts that a task holds before it adds them up (24 bytes each, several times over while adding).
+UNSUMMED_GRAMS = 250_000
 # Digits as one symbol, white space as one symbol. Case stays: shouted text is unlike other text.
 FOLD = bytes(ord(" ") if c in b"\t\n\r\x0b\x0c" else ord("0") if c in b"0123456789" else c for c in range(256))
 
@@ -77,7 +79,7 @@ def count_ngrams(
                 grams, times = np.unique(ngrams(text), return_counts=True)
                 parts.append(np.stack([grams | language << 8 * ORDER, times, np.ones_like(times)]))
                 rows += len(grams)
-                if rows > 1_000_000:
+                if rows > UNSUMMED_GRAMS:
                     parts, rows = [summed(parts)], 0
         total = summed(parts)
         for at in range(0, total.shape[1], 100_000):

@@ -105,6 +105,7 @@ def byte_costs(docs: DataFrame) -> dict[int, np.ndarray]:
     """For each language, the negative log share of every byte in its documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text_encoder.cache_clear()  # a worker that packed documents before still holds it
         total: dict[int, np.ndarray] = {}
         for language, text in distinct_texts(batches):
             times = np.bincount(np.frombuffer(folded(text), np.uint8), minlength=256)
@@ -130,6 +131,7 @@ def usual_documents(docs: DataFrame) -> Callable[[int, str], bool]:
     costs = byte_costs(docs)
 
     def cost(texts: pd.Series, languages: pd.Series) -> pd.Series:
+        text_encoder.cache_clear()
         return pd.Series([byte_cost(t or "", costs[n]) for t, n in zip(texts, languages, strict=True)], dtype=float)
 
     value = F.pandas_udf(cost, "double")("text", "language")
@@ -155,7 +157,7 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
         model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts.where(inside)))
 
         def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-            text_encoder.cache_clear()  # a worker that packed documents before still holds it
+            text_encoder.cache_clear()
             for texts, languages in batches:
                 rows = [measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)]
                 yield pd.DataFrame(rows, columns=names)

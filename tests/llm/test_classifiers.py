@@ -125,3 +125,11 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     assert {r.score for r in scores if r.doc_id in (2, 3)} == {0.0}
     assert quality_classifier.learn_quality(no_docs, labels) is None
     assert quality_classifier.score_documents(no_docs, None).count() == 0
+
+
+def test_ngram_counts_do_not_depend_on_when_they_are_added_up(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "the cat ran", None, "a hat on the cat", "the cat ran"]
+    docs = spark.createDataFrame([(n % 2, t) for n, t in enumerate(texts * 3)], "language long, text string").coalesce(1)
+    whole = sorted(ngram_model.count_ngrams(docs).collect())
+    monkeypatch.setattr(ngram_model, "UNSUMMED_GRAMS", 10)
+    assert whole and sorted(ngram_model.count_ngrams(docs).collect()) == whole
