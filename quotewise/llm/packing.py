@@ -18,7 +18,6 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 from unicodedata import is_normalized
 
@@ -39,7 +38,7 @@ TOKENIZER = "word_bpe_49k.json"
 CELLS = 4096
 # Tokens of a sequence that a queue gets at least; sources too small for it share a queue.
 MIN_TURN = 16
-# Distinct words whose ids a Python worker remembers.
+# Distinct words whose ids an encoder remembers.
 KNOWN_WORDS = 500_000
 END_OF_WORD = b"\xff"
 # Marks that may follow a word. An apostrophe can begin a token with the letters after it.
@@ -51,6 +50,9 @@ class TextEncoder:
 
     Where the vocabulary never joins text across white space, each distinct word
     is encoded once and remembered; other vocabularies encode whole texts.
+
+    Each task makes its own encoder, which is quick, and drops it at its end:
+    workers that wait for a task would otherwise all keep their words.
     """
 
     def __init__(self, path: str):
@@ -147,16 +149,11 @@ def id_width(vocabulary: int) -> int:
     return 2 if vocabulary <= 1 << 16 else 4
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """`doc_id`, `source`, `ids` (bytes), `width` and `n_tokens` of every document, with the end id."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -230,11 +227,11 @@ def queue_places(spark: SparkSession, rows: DataFrame, own: list[str | None]) ->
     queue of their own. Queues are in order of the rows' hashes, so each source
     is spread evenly over its queue.
     """
-    numbers = spark.createDataFrame(list(enumerate(own)), f"queue int, of {dict(rows.dtypes)['source']}")
-    queued = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("of")), "left").select(
+    numbers = [F.when(F.col("source").eqNullSafe(F.lit(source)), n) for n, source in enumerate(own)]
+    queued = rows.select(
         "row_id",
         "n_tokens",
-        F.coalesce("queue", F.lit(len(own))).alias("queue"),
+        F.coalesce(*numbers, F.lit(len(own))).alias("queue"),
         F.pmod(F.xxhash64("row_id"), F.lit(CELLS)).alias("cell"),
     )
     cells = queued.groupBy("queue", "cell").agg(F.sum("n_tokens").alias("cell_tokens"))

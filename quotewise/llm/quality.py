@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from quotewise.llm.batches import in_small_batches
 from quotewise.llm.ngram_model import NgramModel, count_ngrams, distinct_texts, fit_ngram_model, folded, language_ranges
-from quotewise.llm.packing import text_encoder
 from quotewise.operators.joins import materialize
 
 MIN_WORDS = 50
@@ -87,6 +86,15 @@ def language_numbers(docs: DataFrame) -> Column:
     return F.coalesce(*numbers, F.lit(0)).cast("long")
 
 
+def once(function: Callable, returned: str) -> Callable[..., Column]:
+    """A pandas function that Spark runs once a row, even where a filter reads its result.
+
+    Spark repeats functions of known outcome for such a filter, and each of the
+    two runs then has a Python worker of its own.
+    """
+    return F.pandas_udf(function, returned).asNondeterministic()
+
+
 def limits(values: DataFrame, width: float, least: float) -> DataFrame:
     """`of` (a language), `low` and `high`: the quartiles of `value`, widened by `width` times their distance.
 
@@ -105,7 +113,6 @@ def byte_costs(docs: DataFrame) -> dict[int, np.ndarray]:
     """For each language, the negative log share of every byte in its documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        text_encoder.cache_clear()  # a worker that packed documents before still holds it
         total: dict[int, np.ndarray] = {}
         for language, text in distinct_texts(batches):
             times = np.bincount(np.frombuffer(folded(text), np.uint8), minlength=256)
@@ -131,11 +138,9 @@ def usual_documents(docs: DataFrame) -> Callable[[int, str], bool]:
     costs = byte_costs(docs)
 
     def cost(texts: pd.Series, languages: pd.Series) -> pd.Series:
-        text_encoder.cache_clear()
         return pd.Series([byte_cost(t or "", costs[n]) for t, n in zip(texts, languages, strict=True)], dtype=float)
 
-    value = F.pandas_udf(cost, "double")("text", "language")
-    values = docs.select("language", F.xxhash64("text").alias("text_hash"), value.alias("value"))
+    values = docs.select("language", F.xxhash64("text").alias("text_hash"), once(cost, "double")("text", "language").alias("value"))
     usual = {r["of"]: (r["low"], r["high"]) for r in limits(values, USUAL_WIDTH, LEAST_USUAL_MARGIN).collect()}
 
     def is_usual(language: int, text: str) -> bool:
@@ -157,14 +162,11 @@ def with_measures(spark: SparkSession, docs: DataFrame) -> DataFrame:
         model = spark.sparkContext.broadcast(fit_ngram_model(spark, counts.where(inside)))
 
         def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-            text_encoder.cache_clear()
             for texts, languages in batches:
                 rows = [measure(t, n, model.value) for t, n in zip(texts, languages, strict=True)]
                 yield pd.DataFrame(rows, columns=names)
 
-        # A function of unknown outcome is not repeated where a filter reads its result.
-        measures = F.pandas_udf(score, MEASURES).asNondeterministic()
-        return numbered.where(inside).withColumn("measures", measures("text", "language"))
+        return numbered.where(inside).withColumn("measures", once(score, MEASURES)("text", "language"))
 
     return reduce(DataFrame.unionAll, [scored(*ends) for ends in language_ranges(counts)])
 

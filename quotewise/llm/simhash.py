@@ -15,8 +15,10 @@ unrelated fingerprints hardly ever meet, whatever the corpus's size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 from itertools import accumulate, combinations
+from operator import xor
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ DISTANCE = 4
 HASH_SEED = 42
 # Code blocks: first bit, bits, generator polynomial and covering radius.
 CODE = ((0, 23, 0b110001110101, 3), (23, 23, 0b110001110101, 3), (46, 15, 0b10011, 1))
+# Bits in the first half of a block.
+HALF_BLOCK = 12
 # An anchor nearest to more fingerprints than this is split into single midpoints.
 ANCHOR_LIMIT = 1024
 
@@ -76,25 +80,49 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return in_small_batches(docs).select("doc_id", "text").mapInPandas(hash_texts, f"doc_id {dict(docs.dtypes)['doc_id']}, fp long")
 
 
+def subset_sums(remainders: list[int]) -> np.ndarray:
+    """The sum (exclusive or) of every subset of `remainders`, at the number whose bits are the subset."""
+    sums = np.zeros(1, dtype=np.uint16)
+    for r in remainders:
+        sums = np.concatenate([sums, sums ^ np.uint16(r)])
+    return sums
+
+
+@dataclass
+class CodeBlock:
+    """One block of the covering code. Half a block has a few thousand syndromes, a whole one 8 million."""
+
+    first: int
+    bits: int
+    low: np.ndarray
+    high: np.ndarray
+    correction: np.ndarray
+
+    def syndromes(self, values: np.ndarray) -> np.ndarray:
+        """The syndromes of this block's bits in 64-bit values, which are the sums of those of its halves."""
+        low = (values >> np.uint64(self.first)) & np.uint64((1 << HALF_BLOCK) - 1)
+        high = (values >> np.uint64(self.first + HALF_BLOCK)) & np.uint64((1 << self.bits - HALF_BLOCK) - 1)
+        return self.low[low] ^ self.high[high]
+
+
 @lru_cache(maxsize=2)
-def code_tables(flips: int) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]]:
-    """All values of at most `flips` bits, and per code block its syndromes and corrections."""
+def code_tables(flips: int) -> tuple[np.ndarray, list[tuple[CodeBlock, np.ndarray]]]:
+    """All values of at most `flips` bits, and the code's blocks, each with the syndromes of these values."""
     near = [sum(1 << b for b in bits) for k in range(flips + 1) for bits in combinations(range(64), k)]
     masks, blocks = np.array(near, dtype=np.uint64), []
     for first, bits, generator, radius in CODE:
         degree = generator.bit_length() - 1
-        syndromes, remainder = np.zeros(1, dtype=np.uint16), 1
-        for _ in range(bits):
-            syndromes = np.concatenate([syndromes, syndromes ^ np.uint16(remainder)])
-            remainder <<= 1
-            remainder ^= generator if remainder >> degree else 0
+        remainders = [1]
+        while len(remainders) < bits:
+            doubled = remainders[-1] << 1
+            remainders.append(doubled ^ generator if doubled >> degree else doubled)
         correction = np.zeros(1 << degree, dtype=np.uint64)
         for k in range(1, radius + 1):
             for error in combinations(range(bits), k):
-                value = sum(1 << b for b in error)
-                correction[syndromes[value]] = value << first
-        cut = np.uint64((1 << bits) - 1)
-        blocks.append((first, cut, syndromes, correction, syndromes[(masks >> np.uint64(first)) & cut]))
+                correction[reduce(xor, (remainders[b] for b in error))] = sum(1 << b for b in error) << first
+        low, high = subset_sums(remainders[:HALF_BLOCK]), subset_sums(remainders[HALF_BLOCK:])
+        block = CodeBlock(first, bits, low, high, correction)
+        blocks.append((block, block.syndromes(masks)))
     return masks, blocks
 
 
@@ -103,8 +131,8 @@ def midpoint_anchors(fp: np.ndarray, flips: int) -> tuple[np.ndarray, np.ndarray
     masks, blocks = code_tables(flips)
     points = fp[:, None] ^ masks
     anchors = points.copy()
-    for first, cut, syndromes, correction, of_masks in blocks:
-        anchors ^= correction[syndromes[(fp >> np.uint64(first)) & cut][:, None] ^ of_masks]
+    for block, of_masks in blocks:
+        anchors ^= block.correction[block.syndromes(fp)[:, None] ^ of_masks]
     return points, anchors
 
 

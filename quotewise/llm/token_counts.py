@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotewise.llm.batches import in_small_batches
-from quotewise.llm.packing import TOKENIZER, text_encoder
+from quotewise.llm.packing import TOKENIZER, TextEncoder
 
 
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -27,7 +27,7 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = text_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for batch in batches:
             texts = [t or "" for t in batch]
             ids = (x for at in range(0, len(texts), 500) for x in encoder.encode(texts[at : at + 500]))

@@ -133,3 +133,11 @@ def test_ngram_counts_do_not_depend_on_when_they_are_added_up(spark, monkeypatch
     whole = sorted(ngram_model.count_ngrams(docs).collect())
     monkeypatch.setattr(ngram_model, "UNSUMMED_GRAMS", 10)
     assert whole and sorted(ngram_model.count_ngrams(docs).collect()) == whole
+
+
+def test_byte_costs_are_worked_out_once(spark, odd_docs, monkeypatch, capsys):
+    read = []
+    monkeypatch.setattr(quality, "limits", lambda values, *rest, limits=quality.limits: (read.append(values), limits(values, *rest))[1])
+    quality.usual_documents(odd_docs.withColumn("language", F.lit(0).cast("long")))
+    read[0].where("value is not null").groupBy("language", "text_hash").agg(F.first("value")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

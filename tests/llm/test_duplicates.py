@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter
@@ -53,6 +54,10 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, limit):
     assert {n: n for n in signed} | {r.node: r.root for r in found} == expected
 
 
+def test_code_tables_are_small():
+    assert len(pickle.dumps(simhash.code_tables(2))) < 1 << 20  # every Python worker holds them
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (100, 101), (101, 100)], "u long, v long")
     roots = {r.node: r.root for r in components.components(spark, links).collect()}

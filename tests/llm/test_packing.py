@@ -1,3 +1,4 @@
+import gc
 import os
 import random
 
@@ -99,3 +100,14 @@ def test_histogram_answers_every_limit(spark, odd_docs, no_docs, tokenizer):
     (half,) = token_counts.length_quantiles(totals, [0.5]).collect()
     assert half.n_tokens == sorted(lengths)[len(lengths) // 2 - 1]
     assert token_counts.context_totals(token_counts.length_histogram(no_docs, tokenizer)).count() == 0
+
+
+def test_workers_keep_no_encoder(spark, odd_docs, tokenizer):
+    def encoders(batches):
+        for batch in batches:
+            yield batch.assign(id=sum(type(x).__name__ == "TextEncoder" for x in gc.get_objects()))
+
+    packing.tokenize(odd_docs, tokenizer).count()
+    token_counts.length_histogram(odd_docs, tokenizer).count()
+    tasks = spark.sparkContext.defaultParallelism
+    assert spark.range(0, tasks, 1, tasks).mapInPandas(encoders, "id long").agg({"id": "sum"}).first()[0] == 0
